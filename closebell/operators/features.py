@@ -43,7 +43,7 @@ def source_zscore(
     stats = scored.groupBy(source_col).agg(
         F.avg(score_col).alias("_m"), F.stddev_samp(score_col).alias("_sd")
     )
-    joined = sized_join(scored, stats, [source_col])
+    joined = sized_join(scored, stats, [source_col], how="left")
     return joined.withColumn(out_col, _z(F.col(score_col), F.col("_m"), F.col("_sd"))).drop("_m", "_sd")
 
 
