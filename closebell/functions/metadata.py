@@ -33,18 +33,32 @@ def parse_metadata(col: Column, keys: tuple[str, ...] = METADATA_KEYS) -> Column
     wrapped = F.from_json(
         F.concat(F.lit("["), col, F.lit("]")), f"array<{_struct_ddl(keys)}>", _STRICT_JSON
     )
+    closes = F.coalesce(col.rlike(r"\}[ \t\n\r]*\z"), F.lit(False))
+    return bind(F.struct(wrapped.alias("parsed"), closes.alias("closes")), _object_fields)
+
+
+def _object_fields(w: Column) -> Column:
+    parsed = w.getField("parsed")
     is_object = F.coalesce(
-        (F.size(wrapped) == 1)
-        & wrapped.getItem(0).isNotNull()
-        & col.rlike(r"\}[ \t\n\r]*\z"),
+        (F.size(parsed) == 1) & parsed.getItem(0).isNotNull() & w.getField("closes"),
         F.lit(False),
     )
     return F.struct(
         is_object.alias("is_object"),
-        F.when(is_object, wrapped.getItem(0)).alias("fields"),
+        F.when(is_object, parsed.getItem(0)).alias("fields"),
     )
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate `value` once and apply `body` to it.
+
+    The optimizer may copy a derived column into every expression that reads
+    it (a filter pushed below its projection, for one); binding an expensive
+    value to a lambda variable keeps each copy at one evaluation.
+    """
+    return F.transform(F.array(value), body).getItem(0)
+
+
 def json_string(v: Column) -> Column:
     """The decoded string if a VARIANT holds a JSON string, else null."""
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))

@@ -15,6 +15,14 @@ WHITESPACE_CLASS = (
 )
 
 
+# The same 29 characters as a plain string, for character-by-character mapping.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space (all 29 characters, not only U+0020)."""
     return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
@@ -32,6 +40,9 @@ def normalize_text(col: Column, max_chars: int = MAX_TEXT_CHARS) -> Column:
 
     The cut happens after the trim, so the result may end in a space.
     """
-    collapsed = F.regexp_replace(F.coalesce(col, F.lit("")), f"{WHITESPACE_CLASS}+", " ")
-    trimmed = F.regexp_replace(collapsed, "^ | $", "")
+    # Map every white-space character to U+0020 (no regex), then collapse runs.
+    spaced = F.translate(F.coalesce(col, F.lit("")), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    collapsed = F.regexp_replace(spaced, "  +", " ")
+    # After collapsing, each end holds at most one U+0020, which trim removes.
+    trimmed = F.trim(collapsed)
     return F.substring(trimmed, 1, max_chars)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.config import MAX_TEXT_CHARS, METADATA_KEYS, SOURCE_KEYS, STUDY_END, STUDY_START
-from closebell.functions.metadata import json_string, json_truthy, parse_metadata
+from closebell.functions.metadata import bind, json_string, json_truthy, parse_metadata
 from closebell.functions.text import blank_to_null, normalize_text
 from closebell.functions.timestamps import date_range_micros, parse_utc_timestamp, utc_year
 from closebell.sources.feed import FEED_COLUMNS
@@ -45,9 +45,13 @@ def metadata_columns() -> list[Column]:
 def event_time_utc(date_col: str = "date") -> Column:
     """A truthy date_trading is parsed alone (a non-string gives null, with no
     fallback); otherwise the feed's own date is parsed."""
-    trading = _field("date_trading")
-    chosen = F.when(json_truthy(trading), json_string(trading)).otherwise(F.col(date_col))
-    return parse_utc_timestamp(chosen)
+    date = F.col(date_col)
+
+    def resolve(trading: Column) -> Column:
+        chosen = F.when(json_truthy(trading), json_string(trading)).otherwise(date)
+        return bind(chosen, parse_utc_timestamp)
+
+    return bind(_field("date_trading"), resolve)
 
 
 def source_name() -> Column:
@@ -72,9 +76,11 @@ def tag_feed(feed: DataFrame, start: str = STUDY_START, end: str = STUDY_END) ->
     """Feed rows with their metadata, event time and the reason ingest would drop
     them (null when stored)."""
     tagged = with_metadata(feed).withColumn("event_time_utc", event_time_utc())
-    ts = F.col("event_time_utc")
-    reason = F.when(ts.isNull(), F.lit(REASON_BAD_TIME)).when(~in_range(ts, start, end), F.lit(REASON_OUT_OF_RANGE))
-    return tagged.withColumn("reject_reason", reason)
+
+    def why(ts: Column) -> Column:
+        return F.when(ts.isNull(), F.lit(REASON_BAD_TIME)).when(~in_range(ts, start, end), F.lit(REASON_OUT_OF_RANGE))
+
+    return tagged.withColumn("reject_reason", bind(F.col("event_time_utc"), why))
 
 
 def raw_columns(max_chars: int = MAX_TEXT_CHARS) -> list[Column]:

@@ -32,7 +32,7 @@ from closebell.sources.stages import (
     read_scored,
     write_raw,
 )
-from closebell.sources.workspace import fresh_workspace
+from closebell.sources.workspace import ensure_checkpoint_dir, fresh_workspace
 
 
 def feed_path(data_dir: str) -> str:
@@ -68,8 +68,13 @@ def relevant_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """news_scored rows of every relevant article, from the lexicon classifier."""
-    return scoring.score_rows(relevant_raw(spark, data_dir))
+    """news_scored rows of every relevant article, from the lexicon classifier.
+
+    The rows are narrow (no text), so they are checkpointed once: the feature
+    steps read them several times (statistics, then the join back).
+    """
+    ensure_checkpoint_dir(spark)
+    return scoring.score_rows(relevant_raw(spark, data_dir)).checkpoint(eager=True)
 
 
 def scored_with_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

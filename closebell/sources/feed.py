@@ -18,15 +18,30 @@ FEED_SCHEMA = T.StructType(
 FEED_COLUMNS = tuple(FEED_SCHEMA.fieldNames())
 
 
-def read_feed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has
+    task slots (a small file written as one row group is read by one task).
+
+    A large feed already scans in many partitions and is returned unchanged,
+    so the extra shuffle only ever moves small inputs.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_feed(spark: SparkSession, paths: str | Sequence[str], spread: bool = True) -> DataFrame:
     """Read one or more Parquet paths or globs as one feed.
 
     The schema is declared, never inferred, and nothing is parsed or dropped:
-    several folders give their UNION ALL, repeats included.
+    several folders give their UNION ALL, repeats included. With `spread`,
+    a small feed is spread over all task slots before the per-row work.
     """
     if isinstance(paths, str):
         paths = [paths]
-    return spark.read.schema(FEED_SCHEMA).parquet(*paths)
+    feed = spark.read.schema(FEED_SCHEMA).parquet(*paths)
+    return spread_small_scan(feed) if spread else feed
 
 
 def conform_feed(df: DataFrame) -> DataFrame:
