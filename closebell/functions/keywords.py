@@ -16,11 +16,32 @@ def _java_literal(word: str) -> str:
     return "".join("\\" + ch if ch in _JAVA_SPECIALS else ch for ch in word)
 
 
+def essential_keywords(keywords: tuple[str, ...]) -> list[str]:
+    """Drop keywords that contain another keyword: under substring matching
+    they can never decide a match ("bull market" matches only where "market"
+    does)."""
+    unique = sorted(set(keywords))
+    return [k for k in unique if not any(o != k and o in k for o in unique)]
+
+
+def _trie_pattern(words: list[str]) -> str:
+    """A regex matching any of `words`, factored by common prefixes, so the
+    engine rejects most positions after one character."""
+    if "" in words:
+        # A shorter word ends here; longer ones sharing the prefix are redundant.
+        return ""
+    groups: dict[str, list[str]] = {}
+    for w in words:
+        groups.setdefault(w[0], []).append(w[1:])
+    branches = [_java_literal(ch) + _trie_pattern(rest) for ch, rest in sorted(groups.items())]
+    return branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+
+
 def keyword_pattern(keywords: tuple[str, ...] = MARKET_KEYWORDS) -> str:
-    """An alternation that matches any keyword as a literal substring."""
+    """A regex that matches any keyword as a literal substring."""
     if not keywords:
         raise ValueError("at least one keyword is needed")
-    return "(?:" + "|".join(_java_literal(k) for k in keywords) + ")"
+    return _trie_pattern(essential_keywords(keywords))
 
 
 def contains_keyword(text: Column, keywords: tuple[str, ...] = MARKET_KEYWORDS) -> Column:

@@ -19,16 +19,23 @@ FEED_COLUMNS = tuple(FEED_SCHEMA.fieldNames())
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has
-    task slots (a small file written as one row group is read by one task).
+    """Spread a scan that yields fewer partitions than the cluster has task
+    slots (a small file written as one row group is read by one task).
 
-    A large feed already scans in many partitions and is returned unchanged,
-    so the extra shuffle only ever moves small inputs.
+    The rows are dealt round-robin and stored in the shared checkpoint folder,
+    so the per-row parsing that follows runs on every slot: a plain
+    repartition would not do, as the optimizer pushes filters (and the
+    parsing inside them) below it. A large feed already scans in many
+    partitions and is returned unchanged, so only small inputs are copied.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    from closebell.sources.workspace import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    ensure_checkpoint_dir(spark)
+    return df.repartition(slots).checkpoint(eager=True)
 
 
 def read_feed(spark: SparkSession, paths: str | Sequence[str], spread: bool = True) -> DataFrame:
