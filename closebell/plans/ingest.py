@@ -29,7 +29,7 @@ from closebell.operators.clean import (
     with_article_key,
 )
 from closebell.operators.reports import ingest_summary
-from closebell.sources.feed import FEED_COLUMNS, read_feed
+from closebell.sources.feed import FEED_COLUMNS, read_feed, spread_small_scan
 from closebell.sources.stages import REJECT_SCHEMA, StageLayout, read_raw, write_raw
 
 
@@ -89,6 +89,9 @@ def run_ingest(
 ) -> IngestAudit:
     """Replace news_raw with the cleaned feed and, with `quarantine`, write the
     rejected rows with their reason. Returns the run's counters."""
+    # A feed in fewer partitions than task slots is spread (and stored once),
+    # so the per-row cleaning runs on every slot and both passes below reuse it.
+    feed = spread_small_scan(feed)
     observation = Observation("ingest_audit")
     write_raw(ingest_frame(feed, start, end, max_chars, salt_buckets, observation), layout.news_raw, "overwrite")
     counts = observation.get
