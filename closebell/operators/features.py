@@ -27,6 +27,24 @@ def source_stats(scored: DataFrame, source_col: str = "source", score_col: str =
     )
 
 
+def source_tone_by_year(
+    scored: DataFrame, source_col: str = "source", score_col: str = "sentiment_score"
+) -> DataFrame:
+    """Per source and UTC event year: rows, mean and sample std of the scores.
+    A drifting mean shows where full-history z-scores mix different tones."""
+    from closebell.functions.timestamps import utc_year
+
+    return (
+        scored.groupBy(source_col, utc_year(F.col("event_time_utc")).alias("event_year"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.avg(score_col).alias("score_mean"),
+            F.stddev_samp(score_col).alias("score_std"),
+        )
+        .orderBy(source_col, "event_year")
+    )
+
+
 def _z(score, mean, std):
     z = F.try_divide(score - mean, std)
     return F.coalesce(z, F.lit(0.0))

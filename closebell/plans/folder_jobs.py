@@ -311,6 +311,11 @@ def source_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.source_stats(scored_with_sessions(spark, data_dir))
 
 
+def source_tone_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-publisher score level and spread by year, to see tone drift."""
+    return features.source_tone_by_year(lexicon_scored(spark, data_dir))
+
+
 def point_in_time_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     z = features.point_in_time_zscore(scored_with_sessions(spark, data_dir))
     return z.select("article_id", "source", "session", "sentiment_score", "sent_z_pit")

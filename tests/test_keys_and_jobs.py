@@ -139,3 +139,23 @@ def test_refresh_prunes_orphans(spark, workspace):
 def test_plan_slices():
     assert plan_slices([(2010, 3), (2011, 4), (2012, 10), (2013, 1)], 8) == [([2010, 2011], 1), ([2012], 2), ([2013], 1)]
     assert plan_slices([], 8) == []
+
+
+def test_sized_join_shuffle_path_matches_broadcast(spark):
+    from closebell.operators.joins import sized_join
+
+    big = spark.createDataFrame([(i % 7, i) for i in range(200)], "k int, v int")
+    small = big.groupBy("k").count()
+    broadcast_rows = sorted(sized_join(big, small, ["k"]).collect())
+    shuffle_rows = sorted(sized_join(big, small, ["k"], max_rows=0).collect())
+    assert broadcast_rows == shuffle_rows and len(shuffle_rows) == 200
+
+
+def test_spread_small_scan_keeps_every_row(spark):
+    from closebell.sources.feed import spread_small_scan
+
+    rows = [("d", "t", None)] * 5 + [(None, None, "{}"), ("x", "y", "z")]
+    df = spark.createDataFrame(rows, "date string, text string, extra_fields string").coalesce(1)
+    spread = spread_small_scan(df)
+    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, spread.collect()), key=repr) == sorted(rows, key=repr)

@@ -176,3 +176,27 @@ def test_dense_and_gaps_partition_the_sessions(spark, calendar):
     assert prev[D(2023, 12, 29)] is None
     assert prev[D(2024, 1, 4)] == D(2024, 1, 3)
     assert prev[D(2024, 1, 11)] == D(2024, 1, 10)
+
+
+def test_source_tone_by_year_matches_pandas(spark):
+    import pandas as pd
+
+    rows = [
+        ("A", "2019-03-04 10:00:00", 0.5), ("A", "2019-07-01 10:00:00", -0.5), ("A", "2020-01-02 10:00:00", 0.75),
+        ("B", "2019-12-31 23:59:59", None), ("B", "2019-05-05 05:05:05", 0.25), ("A", "2019-03-04 10:00:00", 0.5),
+    ]
+    df = spark.createDataFrame(rows, "source string, t string, sentiment_score double").select(
+        "source", "sentiment_score", F.to_timestamp(F.concat("t", F.lit("Z")), "yyyy-MM-dd HH:mm:ssX").alias("event_time_utc")
+    )
+    got = {(r.source, r.event_year): (r.n_rows, r.score_mean, r.score_std) for r in features.source_tone_by_year(df).collect()}
+    pdf = pd.DataFrame(rows, columns=["source", "t", "score"])
+    pdf["year"] = pdf["t"].str[:4].astype(int)
+    for (source, year), g in pdf.groupby(["source", "year"]):
+        n, mean, std = got[(source, year)]
+        assert n == len(g)
+        assert mean == pytest.approx(g["score"].mean())
+        if g["score"].count() > 1:
+            assert std == pytest.approx(g["score"].std())
+        else:
+            assert std is None
+    assert len(got) == pdf.groupby(["source", "year"]).ngroups
