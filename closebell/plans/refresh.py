@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.config import STUDY_END, STUDY_START
 from closebell.plans.ingest import IngestAudit, run_ingest
-from closebell.sources.stages import StageLayout, overwrite_scores, read_raw, read_scored
+from closebell.sources.stages import StageLayout, overwrite_scores, read_raw, read_scored, table_exists
 from closebell.sources.workspace import ensure_checkpoint_dir
 
 
 def prune_orphan_scores(spark: SparkSession, layout: StageLayout) -> int:
     """Rewrite news_scored keeping only rows whose article_id is in news_raw.
     Returns the number of rows removed; nothing is rewritten when none is."""
+    if not table_exists(spark, layout.news_scored):
+        return 0
     scored = read_scored(spark, layout.news_scored)
     keys = read_raw(spark, layout.news_raw).select("article_id")
     orphans = scored.join(keys, "article_id", "left_anti").count()

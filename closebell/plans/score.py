@@ -110,7 +110,7 @@ def run_incremental_scoring(
             if buckets > 1:
                 rows = rows.filter(F.pmod(F.xxhash64("article_id"), F.lit(buckets)) == bucket)
             todo = pending_rows(rows, stored_part)
-            n = append_scores(spark, score_rows(todo, classifier, batch_size), layout.news_scored)
+            n = append_scores(spark, score_rows(todo, classifier, batch_size), layout.news_scored, years=years)
             if n:
                 appended += n
                 slices += 1

@@ -118,7 +118,7 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -134,7 +134,7 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet stage with its declared schema; an absent stage reads as empty."""
-    if not _table_exists(spark, path):
+    if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -161,14 +161,21 @@ def write_raw(df: DataFrame, path: str, mode: str) -> None:
     )
 
 
-def append_scores(spark: SparkSession, batch: DataFrame, path: str, check_keys: bool = True) -> int:
+def append_scores(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    check_keys: bool = True,
+    years: list[int] | None = None,
+) -> int:
     """Append score rows to news_scored, at most one per article.
 
     With `check_keys`, a batch that repeats an article_id, or names one that is
     already stored, fails as a whole with `DuplicateKeyError` before anything
     is written. The batch is checkpointed first, so a model runs once per row
     even though the checks and the write read it several times. Returns the
-    number of rows appended.
+    number of rows appended. `years`, when the caller knows them, are the
+    event years the batch can hold; the key check reads only those partitions.
     """
     rows = _conform(batch, SCORED_SCHEMA).withColumn("event_year", utc_year(F.col("event_time_utc")))
     rows = rows.checkpoint(eager=True)
@@ -178,7 +185,8 @@ def append_scores(spark: SparkSession, batch: DataFrame, path: str, check_keys:
     if check_keys:
         # One pass over the batch keys and the stored keys of the batch's years
         # (an article's key fixes its event year, so other years cannot clash).
-        years = [r["event_year"] for r in rows.select("event_year").distinct().collect()]
+        if years is None:
+            years = [r["event_year"] for r in rows.select("event_year").distinct().collect()]
         stored = read_table(spark, path, SCORED_STORED_SCHEMA).filter(F.col("event_year").isin(years))
         keys = rows.select("article_id", F.lit(1).alias("_batch")).unionByName(
             stored.select("article_id", F.lit(0).alias("_batch"))
