@@ -237,6 +237,11 @@ def classify_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("article_id", "sentiment_label", "confidence")
 
 
+def relevance_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market keyword, archive articles containing it and those it alone keeps."""
+    return reports.relevance_keyword_hits(raw_rows_unkeyed(spark, data_dir))
+
+
 def relevance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword filter counters right after ingest, with nothing scored yet."""
     raw = raw_rows(spark, data_dir)

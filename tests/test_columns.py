@@ -179,3 +179,27 @@ def test_lexicon_expression_equals_python_model(spark):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     jvm = [(r.p.label, r.p.score) for r in df.select(lexicon_prediction(F.col("text")).alias("p")).collect()]
     assert jvm == LexiconClassifier()(texts)
+
+
+def test_relevance_keyword_hits_matches_brute_force(spark):
+    from closebell.config import MARKET_KEYWORDS
+    from closebell.operators.reports import relevance_keyword_hits
+
+    archive = "nyt_articles_2000_present"
+    rows = [
+        (archive, "Bull market rally in the STOCK market"),
+        (archive, "A new tripod"),
+        (archive, "Meet the CEO"),
+        (archive, "The CEO said the fed cut"),
+        (archive, ""),
+        (archive, "crypto"),
+        ("reddit_finance_sp500", "stock stock"),
+    ]
+    df = spark.createDataFrame(rows, "subset string, text string")
+    got = {r.keyword: (r.rank, r.n_rows, r.n_only) for r in relevance_keyword_hits(df).collect()}
+    assert len(got) == len(set(MARKET_KEYWORDS))
+    for rank, k in enumerate(MARKET_KEYWORDS, start=1):
+        texts = [t.lower() for s, t in rows if s == archive]
+        matching = [t for t in texts if k in t]
+        alone = [t for t in matching if sum(o in t for o in MARKET_KEYWORDS) == 1]
+        assert got[k] == (rank, len(matching), len(alone)), k
