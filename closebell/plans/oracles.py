@@ -70,3 +70,50 @@ WHERE session BETWEEN DATE '2010-01-01' AND DATE '2025-12-31'
 GROUP BY session
 ORDER BY session
 """
+
+# Event time of every feed row: a truthy date_trading (JSON string) alone is
+# parsed, a truthy non-string gives null; otherwise date is parsed. Accepted
+# forms as in the Spark job; the result is the UTC wall clock.
+EVENT_TIME_RESOLVE_SQL = r"""
+WITH f AS (
+  SELECT date, extra_fields,
+         CASE WHEN json_valid(extra_fields) AND json_type(extra_fields) = 'OBJECT'
+                   AND regexp_matches(extra_fields, '\}[ \t\n\r]*$') THEN extra_fields END AS j
+  FROM news_feed),
+t AS (
+  SELECT date, extra_fields,
+         json_type(j, '$.date_trading') AS dt_type,
+         json_extract(j, '$.date_trading') AS dt_json,
+         json_extract_string(j, '$.date_trading') AS dt_str
+  FROM f),
+c AS (
+  SELECT date, extra_fields,
+    CASE
+      WHEN dt_type IS NULL OR dt_type = 'NULL' THEN date
+      WHEN dt_type = 'VARCHAR' AND dt_str = '' THEN date
+      WHEN dt_type = 'BOOLEAN' AND dt_str = 'false' THEN date
+      WHEN dt_type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT') AND TRY_CAST(dt_str AS DOUBLE) = 0 THEN date
+      WHEN dt_type = 'ARRAY' AND json_array_length(dt_json) = 0 THEN date
+      WHEN dt_type = 'OBJECT' AND len(json_keys(dt_json)) = 0 THEN date
+      WHEN dt_type = 'VARCHAR' THEN dt_str
+    END AS s
+  FROM t),
+p AS (
+  SELECT date, extra_fields, s,
+         regexp_extract(s, '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:?\d{2})?$',
+                        ['day', 'clock', 'frac', 'zone']) AS m
+  FROM c)
+SELECT date, extra_fields,
+  CASE
+    WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2}') THEN try_strptime(s, '%Y-%m-%d')
+    WHEN regexp_full_match(s, '\d{4}/\d{2}/\d{2}') THEN try_strptime(s, '%Y/%m/%d')
+    WHEN regexp_full_match(s, '[A-Za-z]{3} \d{1,2}, \d{4}') THEN try_strptime(s, '%b %-d, %Y')
+    WHEN m.day <> '' THEN timezone('UTC', TRY_CAST(
+      m.day || ' ' || m.clock || '.' || rpad(substr(m.frac, 1, 6), 6, '0') ||
+      CASE WHEN m.zone IN ('', 'Z') THEN '+00:00'
+           WHEN length(m.zone) = 5 THEN substr(m.zone, 1, 3) || ':' || substr(m.zone, 4, 2)
+           ELSE m.zone END
+      AS TIMESTAMPTZ))
+  END AS event_time_utc
+FROM p
+"""

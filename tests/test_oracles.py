@@ -15,6 +15,7 @@ CASES = [
     ("text_normalize", oracles.TEXT_NORMALIZE_SQL, folder_jobs.text_normalize),
     ("trading_calendar", oracles.TRADING_CALENDAR_SQL, folder_jobs.trading_calendar),
     ("events_daily_sentiment", oracles.EVENTS_DAILY_SENTIMENT_SQL, folder_jobs.events_daily_sentiment),
+    ("event_time_resolve", oracles.EVENT_TIME_RESOLVE_SQL, folder_jobs.event_time_resolve),
 ]
 
 
