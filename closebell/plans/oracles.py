@@ -74,20 +74,20 @@ ORDER BY session
 # Event time of every feed row: a truthy date_trading (JSON string) alone is
 # parsed, a truthy non-string gives null; otherwise date is parsed. Accepted
 # forms as in the Spark job; the result is the UTC wall clock.
-EVENT_TIME_RESOLVE_SQL = r"""
-WITH f AS (
-  SELECT date, extra_fields,
+_FEED_EVENT_TIME = r"""
+f AS (
+  SELECT date, text, extra_fields,
          CASE WHEN json_valid(extra_fields) AND json_type(extra_fields) = 'OBJECT'
                    AND regexp_matches(extra_fields, '\}[ \t\n\r]*$') THEN extra_fields END AS j
   FROM news_feed),
 t AS (
-  SELECT date, extra_fields,
+  SELECT date, text, extra_fields,
          json_type(j, '$.date_trading') AS dt_type,
          json_extract(j, '$.date_trading') AS dt_json,
          json_extract_string(j, '$.date_trading') AS dt_str
   FROM f),
 c AS (
-  SELECT date, extra_fields,
+  SELECT date, text, extra_fields,
     CASE
       WHEN dt_type IS NULL OR dt_type = 'NULL' THEN date
       WHEN dt_type = 'VARCHAR' AND dt_str = '' THEN date
@@ -99,11 +99,12 @@ c AS (
     END AS s
   FROM t),
 p AS (
-  SELECT date, extra_fields, s,
+  SELECT date, text, extra_fields, s,
          regexp_extract(s, '^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:?\d{2})?$',
                         ['day', 'clock', 'frac', 'zone']) AS m
-  FROM c)
-SELECT date, extra_fields,
+  FROM c),
+timed AS (
+SELECT date, text, extra_fields,
   CASE
     WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2}') THEN try_strptime(s, '%Y-%m-%d')
     WHEN regexp_full_match(s, '\d{4}/\d{2}/\d{2}') THEN try_strptime(s, '%Y/%m/%d')
@@ -115,5 +116,43 @@ SELECT date, extra_fields,
            ELSE m.zone END
       AS TIMESTAMPTZ))
   END AS event_time_utc
-FROM p
+FROM p),
+stored AS (
+  SELECT * FROM timed
+  WHERE event_time_utc BETWEEN TIMESTAMP '2010-01-01 00:00:00' AND TIMESTAMP '2025-12-31 23:59:59')
+"""
+
+EVENT_TIME_RESOLVE_SQL = f"""
+WITH {_FEED_EVENT_TIME}
+SELECT date, extra_fields, event_time_utc FROM timed
+"""
+
+# Feed rows whose event time resolves.
+VALID_TIME_FILTER_SQL = f"""
+WITH {_FEED_EVENT_TIME}
+SELECT date, text, extra_fields, event_time_utc FROM timed WHERE event_time_utc IS NOT NULL
+"""
+
+# Feed rows whose event time lies in 2010-01-01 00:00:00 to 2025-12-31 23:59:59 UTC.
+EVENT_RANGE_FILTER_SQL = f"""
+WITH {_FEED_EVENT_TIME}
+SELECT date, text, extra_fields, event_time_utc FROM stored
+"""
+
+# Stored rows with the New York date whose session they can still inform
+# (16:00 close: adding 8 hours rolls 16:00 onwards to the next date).
+SESSION_CUTOFF_SQL = f"""
+WITH {_FEED_EVENT_TIME}
+SELECT event_time_utc,
+       CAST(timezone('America/New_York', timezone('UTC', event_time_utc)) + INTERVAL 8 HOUR AS DATE) AS cutoff_date
+FROM stored
+"""
+
+# Row count and UTC date span of the stored rows.
+TOTAL_SUMMARY_SQL = f"""
+WITH {_FEED_EVENT_TIME}
+SELECT CAST(count(*) AS BIGINT) AS row_count,
+       CAST(min(event_time_utc) AS DATE) AS earliest_date,
+       CAST(max(event_time_utc) AS DATE) AS latest_date
+FROM stored
 """

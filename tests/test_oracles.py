@@ -16,6 +16,10 @@ CASES = [
     ("trading_calendar", oracles.TRADING_CALENDAR_SQL, folder_jobs.trading_calendar),
     ("events_daily_sentiment", oracles.EVENTS_DAILY_SENTIMENT_SQL, folder_jobs.events_daily_sentiment),
     ("event_time_resolve", oracles.EVENT_TIME_RESOLVE_SQL, folder_jobs.event_time_resolve),
+    ("valid_time_filter", oracles.VALID_TIME_FILTER_SQL, folder_jobs.valid_time_filter),
+    ("event_range_filter", oracles.EVENT_RANGE_FILTER_SQL, folder_jobs.event_range_filter),
+    ("session_cutoff", oracles.SESSION_CUTOFF_SQL, folder_jobs.session_cutoff),
+    ("total_summary", oracles.TOTAL_SUMMARY_SQL, folder_jobs.total_summary),
 ]
 
 
