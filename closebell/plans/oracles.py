@@ -156,3 +156,167 @@ SELECT CAST(count(*) AS BIGINT) AS row_count,
        CAST(max(event_time_utc) AS DATE) AS latest_date
 FROM stored
 """
+
+
+def _last_json_string(key: str) -> str:
+    """The decoded string of the last top-level `key` of the metadata object
+    `j` (null when absent or not a JSON string). The metadata is flat, and a
+    quoted key cannot match inside a JSON string, where quotes are escaped."""
+    fragment = (
+        f"""regexp_extract_all(j, '"{key}"\\s*:\\s*("(?:[^"\\\\]|\\\\.)*"|[^,}}\\]\\s]+)', 1)[-1]"""
+    )
+    return f"CASE WHEN starts_with({fragment}, '\"') THEN json_extract_string({fragment}, '$') END"
+
+
+def _strip_blank(expr: str) -> str:
+    ws = r"[\s\x0b\x1c-\x1f\x85\p{Z}]"
+    return f"NULLIF(regexp_replace({expr}, '^{ws}+|{ws}+$', '', 'g'), '')"
+
+
+_SOURCE_KEYS = ("publisher", "publication", "source", "source_norm", "outlet", "source_domain", "news_outlet", "dataset")
+
+# news_raw rows without the key: stored rows with clean text, source and subset.
+_RAW_ROWS = (
+    _FEED_EVENT_TIME
+    + r""",
+raw AS (
+  SELECT event_time_utc, text AS raw_text,
+         substr(regexp_replace(regexp_replace(coalesce(text, ''), '[\s\x0b\x1c-\x1f\x85\p{Z}]+', ' ', 'g'),
+                               '^ | $', '', 'g'), 1, 4000) AS text,
+         coalesce("""
+    + ", ".join(_strip_blank(_last_json_string(k)) for k in _SOURCE_KEYS)
+    + r""", 'unknown') AS source,
+         coalesce("""
+    + _strip_blank(_last_json_string("dataset"))
+    + r""", 'unknown') AS subset
+  FROM (SELECT *, CASE WHEN json_valid(extra_fields) AND json_type(extra_fields) = 'OBJECT'
+                            AND regexp_matches(extra_fields, '\}[ \t\n\r]*$') THEN extra_fields END AS j
+        FROM stored))
+"""
+)
+
+# Source and subset of every feed row.
+SOURCE_RESOLVE_SQL = (
+    r"""
+WITH m AS (
+  SELECT extra_fields, CASE WHEN json_valid(extra_fields) AND json_type(extra_fields) = 'OBJECT'
+                             AND regexp_matches(extra_fields, '\}[ \t\n\r]*$') THEN extra_fields END AS j
+  FROM news_feed)
+SELECT extra_fields, coalesce("""
+    + ", ".join(_strip_blank(_last_json_string(k)) for k in _SOURCE_KEYS)
+    + """, 'unknown') AS source
+FROM m
+"""
+)
+
+
+def _daily_sentiment_sql() -> str:
+    from closebell.functions.keywords import keyword_pattern
+
+    pattern = keyword_pattern().replace("'", "''")
+    return f"""
+WITH {_XNYS_CALENDAR},
+{_RAW_ROWS},
+relevant AS (
+  SELECT * FROM raw
+  WHERE subset <> 'nyt_articles_2000_present' OR regexp_matches(lower(text), '{pattern}')),
+counted AS (
+  SELECT event_time_utc, source, string_split_regex(lower(text), '[^\\p{{L}}\\p{{N}}_]+') AS words
+  FROM relevant),
+labelled AS (
+  SELECT event_time_utc, source,
+         len(list_filter(words, lambda w: w IN ('gains', 'surge', 'beat'))) AS p,
+         len(list_filter(words, lambda w: w IN ('losses', 'plunge', 'slump'))) AS n
+  FROM counted),
+scored AS (
+  SELECT event_time_utc, source,
+         CASE WHEN p > n THEN (greatest(p, n) + 1) / (p + n + 2)
+              WHEN n > p THEN -((greatest(p, n) + 1) / (p + n + 2))
+              ELSE 0.0 END AS score
+  FROM labelled),
+with_session AS (
+  SELECT s.source, s.score, c.next_session AS session
+  FROM scored s JOIN calendar c
+    ON c.date = CAST(timezone('America/New_York', timezone('UTC', s.event_time_utc)) + INTERVAL 8 HOUR AS DATE)
+  WHERE c.next_session IS NOT NULL),
+stats AS (SELECT source, avg(score) AS m, stddev_samp(score) AS sd FROM with_session GROUP BY source),
+z AS (
+  SELECT w.session, coalesce(CASE WHEN s.sd > 0 THEN (w.score - s.m) / s.sd END, 0.0) AS z
+  FROM with_session w JOIN stats s ON w.source = s.source)
+SELECT session, CAST(count(*) AS BIGINT) AS news_count, avg(z) AS sent_mean,
+       coalesce(stddev_samp(z), 0.0) AS sent_std, sum(z) AS sent_sum
+FROM z
+WHERE session BETWEEN DATE '2010-01-01' AND DATE '2025-12-31'
+GROUP BY session
+ORDER BY session
+"""
+
+
+# Daily features of the lexicon-scored relevant rows: sessions from the 16:00
+# cutoff and the closure calendar, full-history z-score per source, trimmed.
+DAILY_SENTIMENT_SQL = _daily_sentiment_sql()
+
+# Subset of every feed row: the last top-level `dataset` string, trimmed.
+SUBSET_RESOLVE_SQL = (
+    r"""
+WITH m AS (
+  SELECT extra_fields, CASE WHEN json_valid(extra_fields) AND json_type(extra_fields) = 'OBJECT'
+                             AND regexp_matches(extra_fields, '\}[ \t\n\r]*$') THEN extra_fields END AS j
+  FROM news_feed)
+SELECT extra_fields, coalesce("""
+    + _strip_blank(_last_json_string("dataset"))
+    + """, 'unknown') AS subset
+FROM m
+"""
+)
+
+# Per subset of the stored rows: count, UTC date span, distinct UTC years.
+SUBSET_SUMMARY_SQL = f"""
+WITH {_RAW_ROWS}
+SELECT subset, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(min(event_time_utc) AS DATE) AS earliest_date,
+       CAST(max(event_time_utc) AS DATE) AS latest_date,
+       CAST(count(DISTINCT year(event_time_utc)) AS BIGINT) AS num_years
+FROM raw GROUP BY subset ORDER BY subset
+"""
+
+
+def _relevant_rows_sql() -> str:
+    from closebell.functions.keywords import keyword_pattern
+
+    pattern = keyword_pattern().replace("'", "''")
+    return f"""{_RAW_ROWS},
+relevant AS (
+  SELECT * FROM raw
+  WHERE subset <> 'nyt_articles_2000_present' OR regexp_matches(lower(text), '{pattern}'))
+"""
+
+
+# Relevant stored rows per UTC day and subset.
+DAILY_COVERAGE_SQL = f"""
+WITH {_relevant_rows_sql()}
+SELECT CAST(event_time_utc AS DATE) AS day, subset, CAST(count(*) AS BIGINT) AS n
+FROM relevant GROUP BY day, subset ORDER BY day, subset
+"""
+
+# Weekly coverage, Monday-to-Sunday weeks labelled by their Sunday, gaps filled.
+WEEKLY_COVERAGE_SQL = f"""
+WITH {_relevant_rows_sql()},
+daily AS (SELECT CAST(event_time_utc AS DATE) AS day, subset FROM relevant),
+weekly AS (
+  SELECT CAST(date_trunc('week', day) AS DATE) + 6 AS week,
+         CAST(count(*) FILTER (WHERE subset = 'sp500_daily_headlines') AS BIGINT) AS sp500_daily_headlines,
+         CAST(count(*) FILTER (WHERE subset = 'nyt_articles_2000_present') AS BIGINT) AS nyt_articles_2000_present,
+         CAST(count(*) FILTER (WHERE subset = 'reddit_finance_sp500') AS BIGINT) AS reddit_finance_sp500
+  FROM daily GROUP BY week),
+spine AS (
+  SELECT CAST(g.w AS DATE) AS week
+  FROM (SELECT min(week) AS lo, max(week) AS hi FROM weekly) b,
+       generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 7 DAY) AS g(w))
+SELECT s.week,
+       coalesce(w.sp500_daily_headlines, 0) AS sp500_daily_headlines,
+       coalesce(w.nyt_articles_2000_present, 0) AS nyt_articles_2000_present,
+       coalesce(w.reddit_finance_sp500, 0) AS reddit_finance_sp500
+FROM spine s LEFT JOIN weekly w ON s.week = w.week
+ORDER BY s.week
+"""

@@ -20,6 +20,15 @@ CASES = [
     ("event_range_filter", oracles.EVENT_RANGE_FILTER_SQL, folder_jobs.event_range_filter),
     ("session_cutoff", oracles.SESSION_CUTOFF_SQL, folder_jobs.session_cutoff),
     ("total_summary", oracles.TOTAL_SUMMARY_SQL, folder_jobs.total_summary),
+    ("source_resolve", oracles.SOURCE_RESOLVE_SQL, folder_jobs.source_resolve),
+    ("daily_sentiment", oracles.DAILY_SENTIMENT_SQL, folder_jobs.daily_sentiment),
+    ("subset_resolve", oracles.SUBSET_RESOLVE_SQL, folder_jobs.subset_resolve),
+    ("subset_summary", oracles.SUBSET_SUMMARY_SQL, folder_jobs.subset_summary),
+    ("daily_coverage", oracles.DAILY_COVERAGE_SQL, folder_jobs.daily_coverage),
+    ("weekly_coverage", oracles.WEEKLY_COVERAGE_SQL, folder_jobs.weekly_coverage),
+    ("end_to_end_features", oracles.DAILY_SENTIMENT_SQL, folder_jobs.end_to_end_features),
+    ("daily_csv_export", oracles.DAILY_SENTIMENT_SQL, folder_jobs.daily_csv_export),
+    ("session_range_sort", oracles.DAILY_SENTIMENT_SQL, folder_jobs.session_range_sort),
 ]
 
 
