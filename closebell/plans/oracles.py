@@ -210,12 +210,12 @@ FROM m
 )
 
 
-def _daily_sentiment_sql() -> str:
+def _scored_chain() -> str:
+    """CTEs down to `with_session` (source, score, session) and `z` (session, z)."""
     from closebell.functions.keywords import keyword_pattern
 
     pattern = keyword_pattern().replace("'", "''")
-    return f"""
-WITH {_XNYS_CALENDAR},
+    return f"""{_XNYS_CALENDAR},
 {_RAW_ROWS},
 relevant AS (
   SELECT * FROM raw
@@ -242,13 +242,21 @@ with_session AS (
 stats AS (SELECT source, avg(score) AS m, stddev_samp(score) AS sd FROM with_session GROUP BY source),
 z AS (
   SELECT w.session, coalesce(CASE WHEN s.sd > 0 THEN (w.score - s.m) / s.sd END, 0.0) AS z
-  FROM with_session w JOIN stats s ON w.source = s.source)
-SELECT session, CAST(count(*) AS BIGINT) AS news_count, avg(z) AS sent_mean,
-       coalesce(stddev_samp(z), 0.0) AS sent_std, sum(z) AS sent_sum
-FROM z
-WHERE session BETWEEN DATE '2010-01-01' AND DATE '2025-12-31'
-GROUP BY session
-ORDER BY session
+  FROM with_session w JOIN stats s ON w.source = s.source),
+features AS (
+  SELECT session, CAST(count(*) AS BIGINT) AS news_count, avg(z) AS sent_mean,
+         coalesce(stddev_samp(z), 0.0) AS sent_std, sum(z) AS sent_sum
+  FROM z GROUP BY session),
+daily AS (SELECT * FROM features WHERE session BETWEEN DATE '2010-01-01' AND DATE '2025-12-31'),
+in_range AS (
+  SELECT date AS session FROM calendar
+  WHERE is_session AND date BETWEEN DATE '2010-01-01' AND DATE '2025-12-31')"""
+
+
+def _daily_sentiment_sql() -> str:
+    return f"""
+WITH {_scored_chain()}
+SELECT * FROM daily ORDER BY session
 """
 
 
@@ -320,3 +328,116 @@ SELECT s.week,
 FROM spine s LEFT JOIN weekly w ON s.week = w.week
 ORDER BY s.week
 """
+
+
+# Per-session features before the date trim.
+SESSION_FEATURES_SQL = f"""
+WITH {_scored_chain()}
+SELECT * FROM features ORDER BY session
+"""
+
+# Per source: rows, non-null scores, mean and sample std of the scores.
+SOURCE_SCORE_STATS_SQL = f"""
+WITH {_scored_chain()}
+SELECT source, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(score) AS BIGINT) AS n_scores,
+       avg(score) AS score_mean, stddev_samp(score) AS score_std
+FROM with_session GROUP BY source
+"""
+
+# Every session of 2010-2025 with the daily values, zeros where no news.
+DENSE_SESSION_FEATURES_SQL = f"""
+WITH {_scored_chain()}
+SELECT r.session, coalesce(d.news_count, 0) AS news_count, coalesce(d.sent_mean, 0.0) AS sent_mean,
+       coalesce(d.sent_std, 0.0) AS sent_std, coalesce(d.sent_sum, 0.0) AS sent_sum
+FROM in_range r LEFT JOIN daily d ON r.session = d.session
+ORDER BY r.session
+"""
+
+# Sessions of 2010-2025 without news and the latest earlier session with news.
+SESSION_NEWS_GAPS_SQL = f"""
+WITH {_scored_chain()},
+flagged AS (
+  SELECT r.session, d.session IS NOT NULL AS has_news
+  FROM in_range r LEFT JOIN daily d ON r.session = d.session),
+prev AS (
+  SELECT session, has_news,
+         max(CASE WHEN has_news THEN session END)
+           OVER (ORDER BY session ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_news_session
+  FROM flagged)
+SELECT session, prev_news_session FROM prev WHERE NOT has_news ORDER BY session
+"""
+
+# Feed rows that ingest drops, verbatim, with the reason.
+INGEST_REJECTS_SQL = f"""
+WITH {_FEED_EVENT_TIME}
+SELECT date, text, extra_fields,
+       CASE WHEN event_time_utc IS NULL THEN 'bad_time' ELSE 'out_of_range' END AS reason
+FROM timed
+WHERE event_time_utc IS NULL
+   OR event_time_utc NOT BETWEEN TIMESTAMP '2010-01-01 00:00:00' AND TIMESTAMP '2025-12-31 23:59:59'
+"""
+
+# Counters of an ingest run from empty.
+INGEST_AUDIT_SQL = f"""
+WITH {_FEED_EVENT_TIME},
+tagged AS (
+  SELECT CASE WHEN event_time_utc IS NULL THEN 'bad_time'
+              WHEN event_time_utc NOT BETWEEN TIMESTAMP '2010-01-01 00:00:00'
+                                         AND TIMESTAMP '2025-12-31 23:59:59' THEN 'out_of_range' END AS reason
+  FROM timed)
+SELECT CAST(count(*) AS BIGINT) AS rows_read,
+       CAST(count(*) FILTER (WHERE reason = 'bad_time') AS BIGINT) AS rows_bad_time,
+       CAST(count(*) FILTER (WHERE reason = 'out_of_range') AS BIGINT) AS rows_out_of_range,
+       CAST(count(reason) AS BIGINT) AS rows_skipped,
+       CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS rows_stored
+FROM tagged
+"""
+
+# Per-subset summary plus the total row (subset null, num_years null).
+INGEST_SUMMARY_SQL = f"""
+WITH {_RAW_ROWS}
+SELECT subset, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(min(event_time_utc) AS DATE) AS earliest_date, CAST(max(event_time_utc) AS DATE) AS latest_date,
+       CAST(count(DISTINCT year(event_time_utc)) AS BIGINT) AS num_years
+FROM raw GROUP BY subset
+UNION ALL
+SELECT NULL, CAST(count(*) AS BIGINT), CAST(min(event_time_utc) AS DATE), CAST(max(event_time_utc) AS DATE), NULL
+FROM raw
+"""
+
+# Keyword filter counters right after ingest, nothing scored yet.
+RELEVANCE_REPORT_SQL = f"""
+WITH {_relevant_rows_sql()}
+SELECT CAST((SELECT count(*) FROM raw) AS BIGINT) AS raw_total,
+       CAST((SELECT count(*) FROM raw WHERE subset = 'nyt_articles_2000_present') AS BIGINT) AS nyt_total,
+       CAST((SELECT count(*) FROM relevant WHERE subset = 'nyt_articles_2000_present') AS BIGINT) AS nyt_kept,
+       100.0 * (SELECT count(*) FROM relevant WHERE subset = 'nyt_articles_2000_present')
+         / NULLIF((SELECT count(*) FROM raw WHERE subset = 'nyt_articles_2000_present'), 0) AS nyt_kept_pct,
+       CAST((SELECT count(*) FROM relevant) AS BIGINT) AS pending_total,
+       CAST((SELECT count(*) FROM relevant WHERE subset = 'nyt_articles_2000_present') AS BIGINT) AS pending_nyt
+"""
+
+# One row per day with a count column per known subset.
+COVERAGE_PIVOT_SQL = f"""
+WITH {_relevant_rows_sql()}
+SELECT CAST(event_time_utc AS DATE) AS day,
+       CAST(count(*) FILTER (WHERE subset = 'sp500_daily_headlines') AS BIGINT) AS sp500_daily_headlines,
+       CAST(count(*) FILTER (WHERE subset = 'nyt_articles_2000_present') AS BIGINT) AS nyt_articles_2000_present,
+       CAST(count(*) FILTER (WHERE subset = 'reddit_finance_sp500') AS BIGINT) AS reddit_finance_sp500
+FROM relevant GROUP BY day ORDER BY day
+"""
+
+# Long form of weekly coverage with running totals across subsets.
+COVERAGE_STACK_SQL = (
+    "WITH w AS (" + WEEKLY_COVERAGE_SQL.strip().removesuffix("ORDER BY s.week") + """),
+long AS (
+  SELECT week, 'sp500_daily_headlines' AS subset, 1 AS rank, 'S&P 500 Daily Headlines' AS label,
+         sp500_daily_headlines AS n FROM w
+  UNION ALL SELECT week, 'nyt_articles_2000_present', 2, 'New York Times Articles', nyt_articles_2000_present FROM w
+  UNION ALL SELECT week, 'reddit_finance_sp500', 3, 'Reddit Finance SP500', reddit_finance_sp500 FROM w)
+SELECT week, subset, CAST(rank AS INTEGER) AS rank, label, CAST(n AS BIGINT) AS n,
+       CAST(coalesce(sum(n) OVER (PARTITION BY week ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS bottom,
+       CAST(coalesce(sum(n) OVER (PARTITION BY week ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS BIGINT) AS top
+FROM long ORDER BY week, rank
+"""
+)

@@ -29,6 +29,16 @@ CASES = [
     ("end_to_end_features", oracles.DAILY_SENTIMENT_SQL, folder_jobs.end_to_end_features),
     ("daily_csv_export", oracles.DAILY_SENTIMENT_SQL, folder_jobs.daily_csv_export),
     ("session_range_sort", oracles.DAILY_SENTIMENT_SQL, folder_jobs.session_range_sort),
+    ("session_features", oracles.SESSION_FEATURES_SQL, folder_jobs.session_features),
+    ("source_score_stats", oracles.SOURCE_SCORE_STATS_SQL, folder_jobs.source_score_stats),
+    ("dense_session_features", oracles.DENSE_SESSION_FEATURES_SQL, folder_jobs.dense_session_features),
+    ("session_news_gaps", oracles.SESSION_NEWS_GAPS_SQL, folder_jobs.session_news_gaps),
+    ("ingest_rejects", oracles.INGEST_REJECTS_SQL, folder_jobs.ingest_rejects),
+    ("ingest_audit", oracles.INGEST_AUDIT_SQL, folder_jobs.ingest_audit),
+    ("ingest_summary", oracles.INGEST_SUMMARY_SQL, folder_jobs.ingest_summary),
+    ("relevance_report", oracles.RELEVANCE_REPORT_SQL, folder_jobs.relevance_report),
+    ("coverage_pivot", oracles.COVERAGE_PIVOT_SQL, folder_jobs.coverage_pivot),
+    ("coverage_stack", oracles.COVERAGE_STACK_SQL, folder_jobs.coverage_stack),
 ]
 
 
