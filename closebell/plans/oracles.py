@@ -210,7 +210,31 @@ FROM m
 )
 
 
-def _scored_chain() -> str:
+_REGULAR_SESSION = """
+with_session AS (
+  SELECT s.source, s.score, c.next_session AS session
+  FROM scored s JOIN calendar c
+    ON c.date = CAST(timezone('America/New_York', timezone('UTC', s.event_time_utc)) + INTERVAL 8 HOUR AS DATE)
+  WHERE c.next_session IS NOT NULL)"""
+
+# Each local date closes at its early-close time if it has one, else 16:00.
+_EARLY_CLOSE_SESSION = """
+early AS (
+  SELECT closure_date, min(CAST(local_close AS TIME)) AS close_t FROM market_closures
+  WHERE exchange = 'XNYS' AND kind = 'early_close' AND local_close IS NOT NULL GROUP BY closure_date),
+local AS (
+  SELECT source, score, timezone('America/New_York', timezone('UTC', event_time_utc)) AS local_ts,
+         CAST(timezone('America/New_York', timezone('UTC', event_time_utc)) AS DATE) AS local_day
+  FROM scored),
+with_session AS (
+  SELECT l.source, l.score, c.next_session AS session
+  FROM local l LEFT JOIN early e ON e.closure_date = l.local_day
+  JOIN calendar c ON c.date = CASE WHEN l.local_ts >= l.local_day + coalesce(e.close_t, TIME '16:00')
+                                   THEN l.local_day + 1 ELSE l.local_day END
+  WHERE c.next_session IS NOT NULL)"""
+
+
+def _scored_chain(early_close: bool = False) -> str:
     """CTEs down to `with_session` (source, score, session) and `z` (session, z)."""
     from closebell.functions.keywords import keyword_pattern
 
@@ -233,12 +257,7 @@ scored AS (
          CASE WHEN p > n THEN (greatest(p, n) + 1) / (p + n + 2)
               WHEN n > p THEN -((greatest(p, n) + 1) / (p + n + 2))
               ELSE 0.0 END AS score
-  FROM labelled),
-with_session AS (
-  SELECT s.source, s.score, c.next_session AS session
-  FROM scored s JOIN calendar c
-    ON c.date = CAST(timezone('America/New_York', timezone('UTC', s.event_time_utc)) + INTERVAL 8 HOUR AS DATE)
-  WHERE c.next_session IS NOT NULL),
+  FROM labelled),{_EARLY_CLOSE_SESSION if early_close else _REGULAR_SESSION},
 stats AS (SELECT source, avg(score) AS m, stddev_samp(score) AS sd FROM with_session GROUP BY source),
 z AS (
   SELECT w.session, coalesce(CASE WHEN s.sd > 0 THEN (w.score - s.m) / s.sd END, 0.0) AS z
@@ -441,3 +460,9 @@ SELECT week, subset, CAST(rank AS INTEGER) AS rank, label, CAST(n AS BIGINT) AS
 FROM long ORDER BY week, rank
 """
 )
+
+# Daily features with sessions from each date's own close (13:00 early closes).
+EARLY_CLOSE_DAILY_FEATURES_SQL = f"""
+WITH {_scored_chain(early_close=True)}
+SELECT * FROM daily ORDER BY session
+"""

@@ -39,6 +39,7 @@ CASES = [
     ("relevance_report", oracles.RELEVANCE_REPORT_SQL, folder_jobs.relevance_report),
     ("coverage_pivot", oracles.COVERAGE_PIVOT_SQL, folder_jobs.coverage_pivot),
     ("coverage_stack", oracles.COVERAGE_STACK_SQL, folder_jobs.coverage_stack),
+    ("early_close_daily_features", oracles.EARLY_CLOSE_DAILY_FEATURES_SQL, folder_jobs.early_close_daily_features),
 ]
 
 
