@@ -466,3 +466,24 @@ EARLY_CLOSE_DAILY_FEATURES_SQL = f"""
 WITH {_scored_chain(early_close=True)}
 SELECT * FROM daily ORDER BY session
 """
+
+# Daily features from point-in-time z-scores: each (source, session) is
+# scored against all rows of the source with session up to its own, computed
+# here by joining every session to its whole history.
+POINT_IN_TIME_DAILY_FEATURES_SQL = f"""
+WITH {_scored_chain()},
+pit_keys AS (SELECT DISTINCT source, session FROM with_session),
+pit_hist AS (
+  SELECT k.source, k.session, avg(w.score) AS m, stddev_samp(w.score) AS sd,
+         min(w.score) AS lo, max(w.score) AS hi
+  FROM pit_keys k JOIN with_session w ON w.source = k.source AND w.session <= k.session
+  GROUP BY k.source, k.session),
+pit_z AS (
+  SELECT w.session, coalesce(CASE WHEN h.sd > 0 AND h.hi > h.lo THEN (w.score - h.m) / h.sd END, 0.0) AS z
+  FROM with_session w JOIN pit_hist h ON h.source = w.source AND h.session = w.session)
+SELECT session, CAST(count(*) AS BIGINT) AS news_count, avg(z) AS sent_mean,
+       coalesce(stddev_samp(z), 0.0) AS sent_std, sum(z) AS sent_sum
+FROM pit_z
+WHERE session BETWEEN DATE '2010-01-01' AND DATE '2025-12-31'
+GROUP BY session ORDER BY session
+"""

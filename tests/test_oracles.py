@@ -40,6 +40,11 @@ CASES = [
     ("coverage_pivot", oracles.COVERAGE_PIVOT_SQL, folder_jobs.coverage_pivot),
     ("coverage_stack", oracles.COVERAGE_STACK_SQL, folder_jobs.coverage_stack),
     ("early_close_daily_features", oracles.EARLY_CLOSE_DAILY_FEATURES_SQL, folder_jobs.early_close_daily_features),
+    (
+        "point_in_time_daily_features",
+        oracles.POINT_IN_TIME_DAILY_FEATURES_SQL,
+        folder_jobs.point_in_time_daily_features,
+    ),
 ]
 
 
