@@ -45,6 +45,20 @@ def source_tone_by_year(
     )
 
 
+def session_source_mix(with_session: DataFrame) -> DataFrame:
+    """Per session and subset: article count and its share of the session, so
+    a feature can be discounted on sessions one source dominates. Both
+    aggregates are partial ``groupBy``s; the per-session totals join back on a
+    table with one row per session."""
+    per_subset = with_session.groupBy("session", "subset").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_subset.groupBy("session").agg(F.sum("n").alias("_total"))
+    return (
+        per_subset.join(totals, "session")
+        .select("session", "subset", F.col("n").cast("long").alias("n"), (F.col("n") / F.col("_total")).alias("share"))
+        .orderBy("session", "subset")
+    )
+
+
 def _z(score, mean, std):
     z = F.try_divide(score - mean, std)
     return F.coalesce(z, F.lit(0.0))

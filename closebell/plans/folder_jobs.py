@@ -316,6 +316,11 @@ def source_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.source_stats(scored_with_sessions(spark, data_dir))
 
 
+def session_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the share of scored articles from each subset."""
+    return features.session_source_mix(scored_with_sessions(spark, data_dir))
+
+
 def source_tone_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-publisher score level and spread by year, to see tone drift."""
     return features.source_tone_by_year(lexicon_scored(spark, data_dir))

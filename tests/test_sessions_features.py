@@ -200,3 +200,17 @@ def test_source_tone_by_year_matches_pandas(spark):
         else:
             assert std is None
     assert len(got) == pdf.groupby(["source", "year"]).ngroups
+
+
+def test_session_source_mix_matches_counts(spark):
+    rows = [
+        (D(2024, 1, 2), "a"), (D(2024, 1, 2), "a"), (D(2024, 1, 2), "b"),
+        (D(2024, 1, 3), "unknown"), (D(2024, 1, 3), "unknown"),
+    ]
+    df = spark.createDataFrame(rows, "session date, subset string")
+    got = [(r.session, r.subset, r.n, round(r.share, 6)) for r in features.session_source_mix(df).collect()]
+    assert got == [
+        (D(2024, 1, 2), "a", 2, round(2 / 3, 6)),
+        (D(2024, 1, 2), "b", 1, round(1 / 3, 6)),
+        (D(2024, 1, 3), "unknown", 2, 1.0),
+    ]
