@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.llm import embedding_dedup, language, packing, personal_data, sharding, simhash, token_store, vector_search, warc
+from closebell.llm import embedding_dedup, language, packing, personal_data, sharding, simhash, token_store, vector_search, warc, word_pieces
 from closebell.llm.running_totals import with_running_total
 from closebell.session import ship_package
 from closebell.sources.workspace import fresh_workspace
@@ -41,7 +41,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labels of those not held out."""
     docs = read_table(spark, data_dir, "documents")
     model = language.train(docs.filter(~is_held_out()))
-    found = language.identify(docs, model)
+    found = language.identify(docs.select("doc_id", F.col("text").cast("string").alias("text")), model)
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "spans")
 
 
@@ -78,6 +78,11 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document."""
+    return word_pieces.encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards of near-equal bytes, with equal texts together."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -200,11 +200,11 @@ def best_paths(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.nda
 
 
 def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """Label each row of `docs` (doc_id, text).
+    """Label each row of `docs`, which has a `text` column and keeps its others.
 
-    Returns doc_id, lang_pred, score (the share of letters in lang_pred) and spans
-    (lang, start, end in characters). A null text, one without letters, or a model
-    without languages gives `und`, score 0 and no spans.
+    Adds lang_pred, score (the share of letters in lang_pred) and spans (lang, start,
+    end in characters); columns of these names are replaced. A null text, one
+    without letters, or a model without languages gives `und`, score 0 and no spans.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -222,24 +222,26 @@ def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWIT
                     at += len(part)
                 places.append((np.concatenate(starts), np.concatenate(ends)))
                 counts.append(len(places[-1][0]))
-            paths = iter(np.split(best_paths(np.concatenate(scores), np.array(counts), switch_penalty), np.cumsum(counts)[:-1]))
-            rows = [_summary(learned.languages, next(paths), *place) for place in places]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _TYPES, strict=True))],
-                ["doc_id", "lang_pred", "score", "spans"],
-            )
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(
-        label, "doc_id long, lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>"
-    )
-
-
-_TYPES = [
-    pa.string(),
-    pa.float64(),
-    pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])),
-]
+            if learned.languages:
+                path = best_paths(np.concatenate(scores), np.array(counts), switch_penalty)
+            else:
+                path = np.zeros(sum(counts), np.int64)
+            paths = np.split(path, np.cumsum(counts)[:-1])
+            rows = [_summary(learned.languages, path, *place) for path, place in zip(paths, places, strict=True)]
+            found = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), ADDED.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, *ADDED])
+
+    rows = docs.drop(*ADDED)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    added = "lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>"
+    return rows.mapInArrow(label, f"{schema}, {added}")
+
+
+ADDED = {
+    "lang_pred": pa.string(),
+    "score": pa.float64(),
+    "spans": pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])),
+}
 
 
 def _summary(languages: list[str], path: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[str, float, list[dict]]:

@@ -61,8 +61,10 @@ def pack_pieces(
     hash, so that every task sees the same mix of lengths and a repeated task
     gives the same result. A task holds one block of rows and the free space of
     its open sequences. Within a sequence the offsets leave no gap. A length over
-    `capacity` is an error; a null length counts as zero.
+    `capacity` is an error; a null length counts as zero. Columns with the names of
+    the added ones are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     order = F.xxhash64(*[F.col(c) for c in pieces.columns])
     dealt = pieces.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)

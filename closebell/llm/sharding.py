@@ -36,8 +36,9 @@ def assign_shards(rows: DataFrame, group: str, size: str, shards: int, order_by:
 
     Rows with the same `group` share a shard; null is one group. A null `size`
     counts as zero. Shards differ by about one bundle, unless one group alone is
-    larger than an equal share.
+    larger than an equal share. Columns named shard or slot are replaced.
     """
+    rows = rows.drop("shard", "slot")
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUNDLES // shards)
