@@ -130,27 +130,36 @@ def write_archive(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTE
 RECORDS = "record_id string, kind string, page_id long, digest string, origin string, segment int, total long, block binary"
 
 
-def parse_record(record: bytes) -> dict[str, object]:
-    """One record, as cut from an archive; a block shorter than its Content-Length is an error."""
-    head, _, block = record.removeprefix(VERSION).partition(RECORD_END)
-    headers = {}
-    for line in head.decode("utf-8", "replace").split("\r\n"):
-        name, _, value = line.partition(":")
-        headers[name.strip().lower()] = value.strip()
-    length = int(headers["content-length"])
-    if len(block) < length:
-        raise ValueError(f"record {headers.get('warc-record-id')} has {len(block)} bytes of {length}")
-    numbers = {name: int(value) for name, value in headers.items() if value.isdigit()}
-    return {
-        "record_id": headers["warc-record-id"],
-        "kind": headers["warc-type"],
-        "page_id": int(headers["page-id"]) if "page-id" in headers else None,
-        "digest": headers.get("warc-payload-digest", "").removeprefix("sha256:"),
-        "origin": headers.get("warc-segment-origin-id"),
-        "segment": numbers.get("warc-segment-number"),
-        "total": numbers.get("warc-segment-total-length"),
-        "block": block[:length],
-    }
+def parse_records(data: bytes) -> Iterator[dict[str, object]]:
+    """The records in a piece of an archive, usually one.
+
+    Each ends where its Content-Length says, since a line reader may miss the mark
+    between two records where that crosses its buffer. A block that is too short,
+    and anything but a record after it, is an error.
+    """
+    at = len(VERSION) if data.startswith(VERSION) else 0
+    while at < len(data):
+        start = data.find(RECORD_END, at) + len(RECORD_END)
+        headers = {}
+        for line in data[at : start - len(RECORD_END)].decode("utf-8", "replace").split("\r\n"):
+            name, _, value = line.partition(":")
+            headers[name.strip().lower()] = value.strip()
+        end = start + int(headers["content-length"])
+        rest = data[end : end + len(BETWEEN)]
+        if end > len(data) or rest.strip(LINE) and rest != BETWEEN:
+            raise ValueError(f"record {headers.get('warc-record-id')} does not end after {end - start} bytes")
+        numbers = {name: int(value) for name, value in headers.items() if value.removeprefix("-").isdigit()}
+        yield {
+            "record_id": headers["warc-record-id"],
+            "kind": headers["warc-type"],
+            "page_id": numbers.get("page-id"),
+            "digest": headers.get("warc-payload-digest", "").removeprefix("sha256:"),
+            "origin": headers.get("warc-segment-origin-id"),
+            "segment": numbers.get("warc-segment-number"),
+            "total": numbers.get("warc-segment-total-length"),
+            "block": data[start:end],
+        }
+        at = end + len(BETWEEN) if rest == BETWEEN else len(data)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -162,7 +171,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "value"):
-            yield pa.RecordBatch.from_pylist([parse_record(r) for r in batch["value"].to_pylist() if r.strip()], schema)
+            records = [r for value in batch["value"].to_pylist() for r in parse_records(value)]
+            yield pa.RecordBatch.from_pylist(records, schema)
 
     lines = spark.read.option("lineSep", BETWEEN.decode()).text(path)
     return lines.select(F.col("value").cast("binary")).mapInArrow(parse, RECORDS)
