@@ -15,13 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.texts import slices, small_batches
 
 UNDETERMINED = "und"
-# Training texts per language, at most.
+# Training texts per language, about.
 SAMPLE_PER_LANGUAGE = 2000
 # Hash buckets of the trigram table.
 BUCKETS = 1 << 17
@@ -123,19 +123,13 @@ class LanguageModel:
 def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from `labelled` (doc_id, text, lang); rows with a null in text or lang are left out.
 
-    Per language, the texts of the `sample_per_language` ids with the smallest
-    hashes are used. Trigrams are counted by Spark; the driver gets the counts per
-    hash bucket.
+    Of each language about `sample_per_language` rows are used, or all if it has
+    fewer; a hash picks them, evenly over the table. Trigrams are counted by Spark;
+    the driver gets the counts per hash bucket.
     """
     known = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        known.select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(by_hash))
-        .filter(F.col("place") <= sample_per_language)
-        .select("doc_id", "lang")
-    )
-    sample = known.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
+    counts = known.groupBy("lang").agg(F.count("*").alias("rows"))
+    sample = known.join(counts, "lang").filter(F.pmod(F.xxhash64("doc_id", "text"), "rows") < sample_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
