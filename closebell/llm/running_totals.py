@@ -14,7 +14,7 @@ def with_running_total(
     """Add `name`: the sum of `value` over the rows before, in the order of `order_by`.
 
     With `within`, each of these (few) groups has a total of its own. The rows
-    are range-partitioned and stored once; each range is summed by itself, and
+    are stored, range-partitioned and stored in order; each range is summed by itself, and
     the totals of earlier ranges, one row per range and group, are added.
     Rows that tie in `order_by` follow each other in any order. Null values
     count as zero.
@@ -22,7 +22,8 @@ def with_running_total(
     within = within or []
     ensure_checkpoint_dir(rows.sparkSession)
     ranged = (
-        rows.repartitionByRange(*within, *order_by)
+        rows.checkpoint()  # choosing the ranges reads the rows once more
+        .repartitionByRange(*within, *order_by)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_value", F.coalesce(F.col(value).cast("long"), F.lit(0)))
         .checkpoint()

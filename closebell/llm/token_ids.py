@@ -24,7 +24,7 @@ class TextEncoder:
     """Encodes texts into little-endian unsigned 32-bit token ids.
 
     Special tokens written in a text are ordinary text. `max_words` bounds the
-    cache; when it is full, it starts anew.
+    cache; when it is full, only the words of the current texts stay.
     """
 
     def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
@@ -34,13 +34,15 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
+        alone, spaced = self._library(["a", " a\n a "])
+        self.split = str.split if spaced == 2 * alone else WORD.findall  # white space may leave no ids
 
     def _library(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
     def _words(self, text: str) -> list[str]:
-        return [text] if RARE_SPACE.search(text) else WORD.findall(text)
+        return [text] if RARE_SPACE.search(text) else self.split(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null or empty text has none."""
@@ -50,9 +52,10 @@ class TextEncoder:
 
     def _encode_short(self, texts: list[str]) -> list[bytes]:
         split = [self._words(t) for t in texts]
+        needed = set().union(*split)
         if len(self.words) > self.max_words:
-            self.words.clear()
-        new = list(set().union(*split).difference(self.words))
+            self.words = {word: self.words[word] for word in needed & self.words.keys()}
+        new = list(needed.difference(self.words))
         self.words.update(zip(new, self._library(new), strict=True))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
