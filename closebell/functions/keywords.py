@@ -47,8 +47,3 @@ def keyword_pattern(keywords: tuple[str, ...] = MARKET_KEYWORDS) -> str:
 def contains_keyword(text: Column, keywords: tuple[str, ...] = MARKET_KEYWORDS) -> Column:
     """True when the lower-cased text contains any keyword; no word boundaries."""
     return F.coalesce(F.lower(text).rlike(keyword_pattern(keywords)), F.lit(False))
-
-
-def python_keyword_regex(keywords: tuple[str, ...] = MARKET_KEYWORDS) -> re.Pattern[str]:
-    """The same test for Python-side checks."""
-    return re.compile("|".join(re.escape(k) for k in keywords))

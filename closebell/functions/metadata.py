@@ -17,30 +17,39 @@ from closebell.config import METADATA_KEYS
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# Key of the element that is put behind the text, with the text's own hash.
+_END = "_end"
+
+
 def _struct_ddl(keys: tuple[str, ...]) -> str:
-    return "struct<" + ", ".join(f"`{k}`: variant" for k in keys) + ">"
+    return "struct<" + ", ".join(f"`{k}`: variant" for k in keys) + f", `{_END}`: bigint>"
 
 
 def parse_metadata(col: Column, keys: tuple[str, ...] = METADATA_KEYS) -> Column:
     """Parse a JSON text column into ``struct<is_object boolean, fields struct<key variant...>>``.
 
     ``is_object`` is true only for strict JSON whose top level is one object.
-    The text is parsed as the only element of a JSON array, which makes the
-    parser reject trailing junk, a second value and every non-object top level
-    (``[1]``, ``null``, a bare string, ``NaN``). A repeated key keeps its last
-    value; key names match exactly.
+    The text is parsed as the first of two elements of a JSON array. The second
+    holds the text's hash, which the text itself can't contain: it is missing if
+    the text closes the array early, and moves on if the text holds a second
+    value. Other top levels (``[1]``, ``null``, a bare string, ``NaN``) give no
+    object. A repeated key keeps its last value; key names match exactly.
     """
+    end = F.xxhash64(col)
     wrapped = F.from_json(
-        F.concat(F.lit("["), col, F.lit("]")), f"array<{_struct_ddl(keys)}>", _STRICT_JSON
+        F.concat(F.lit("["), col, F.lit(f',{{"{_END}":'), end.cast("string"), F.lit("}]")),
+        f"array<{_struct_ddl(keys)}>",
+        _STRICT_JSON,
     )
-    closes = F.coalesce(col.rlike(r"\}[ \t\n\r]*\z"), F.lit(False))
-    return bind(F.struct(wrapped.alias("parsed"), closes.alias("closes")), _object_fields)
+    return bind(F.struct(wrapped.alias("parsed"), end.alias("end")), _object_fields)
 
 
 def _object_fields(w: Column) -> Column:
     parsed = w.getField("parsed")
     is_object = F.coalesce(
-        (F.size(parsed) == 1) & parsed.getItem(0).isNotNull() & w.getField("closes"),
+        (F.size(parsed) == 2)
+        & parsed.getItem(0).isNotNull()
+        & (parsed.getItem(1).getField(_END) == w.getField("end")),
         F.lit(False),
     )
     return F.struct(

@@ -15,10 +15,10 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_MINUTE = 60_000_000
 
 # Accepted text forms of a publication time.
-_DATE_DASH = r"^\d{4}-\d{2}-\d{2}$"
-_DATE_SLASH = r"^\d{4}/\d{2}/\d{2}$"
-_DATE_MONTH_NAME = r"^[A-Za-z]{3} \d{1,2}, \d{4}$"
-_DATE_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:?\d{2})?$"
+_DATE_DASH = r"^\d{4}-\d{2}-\d{2}\z"
+_DATE_SLASH = r"^\d{4}/\d{2}/\d{2}\z"
+_DATE_MONTH_NAME = r"^[A-Za-z]{3} \d{1,2}, \d{4}\z"
+_DATE_TIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:?\d{2})?\z"
 
 
 def _midnight_utc(d: Column) -> Column:

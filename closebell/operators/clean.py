@@ -5,7 +5,7 @@ one shuffle to number identical rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.config import MAX_TEXT_CHARS, METADATA_KEYS, SOURCE_KEYS, STUDY_END, STUDY_START
@@ -101,60 +101,28 @@ def content_hash(cols: tuple[str, ...] = FEED_COLUMNS) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
 
 
-def with_article_key(
-    df: DataFrame,
-    hash_col: str = "_content_hash",
-    key_col: str = "article_id",
-    salt_buckets: int = 1024,
-) -> DataFrame:
-    """Give every row a stable, unique key: its content hash plus its occurrence
+def with_article_key(feed: DataFrame, key_col: str = "article_id", copies_per_task: int = 100_000) -> DataFrame:
+    """Give every feed row a stable, unique key: its content hash plus its occurrence
     number among identical rows, ``<sha256>-<k>``.
 
-    k identical rows get the ids ``-1`` to ``-k``; which copy gets which number
-    does not matter, so the set of (content, id) pairs is the same whatever the
-    file order or partitioning. Copies are spread over `salt_buckets` groups
-    before numbering, so a heavily repeated row (even a third of the feed) is
-    numbered by many tasks: each group numbers its rows, and a small table of
-    group sizes gives each group its offset.
+    Identical rows are counted (one shuffle, with counts combined before it) and
+    then written out again as copies 1 to k, so the result depends on the rows
+    alone, not on their order or partitioning, even if that changes while the job
+    runs. A row with more than `copies_per_task` copies is dealt over many tasks.
     """
-    keyed = df.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salt_buckets)))
-    in_group = Window.partitionBy(hash_col, "_salt").orderBy(hash_col)
-    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = keyed.withColumn("_rank", F.row_number().over(in_group)).withColumn(
-        "_group_rows", F.count(F.lit(1)).over(whole_group)
-    )
-    earlier_groups = Window.partitionBy(hash_col).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranked.groupBy(hash_col, "_salt")
-        .agg(F.max("_group_rows").alias("_group_rows"))
-        .select(hash_col, "_salt", F.coalesce(F.sum("_group_rows").over(earlier_groups), F.lit(0)).alias("_offset"))
-    )
-    occurrence = (F.col("_offset") + F.col("_rank")).cast("string")
-    return (
-        ranked.join(offsets, [hash_col, "_salt"])
-        .withColumn(key_col, F.concat(F.col(hash_col), F.lit("-"), occurrence))
-        .drop("_salt", "_rank", "_group_rows", "_offset", hash_col)
-    )
-
-
-def clean_feed(
-    feed: DataFrame,
-    start: str = STUDY_START,
-    end: str = STUDY_END,
-    max_chars: int = MAX_TEXT_CHARS,
-    salt_buckets: int = 1024,
-) -> DataFrame:
-    """The news_raw rows of a feed: rows whose event time resolves inside the
-    study range, cleaned and keyed. Identical feed rows stay separate rows."""
-    tagged = tag_feed(feed, start, end).withColumn("_content_hash", content_hash())
-    stored = tagged.filter(F.col("reject_reason").isNull()).select(*raw_columns(max_chars), "_content_hash")
-    return with_article_key(stored, salt_buckets=salt_buckets)
-
-
-def feed_rejects(feed: DataFrame, start: str = STUDY_START, end: str = STUDY_END) -> DataFrame:
-    """Feed rows that ingest does not store, verbatim, with the reason."""
-    return (
-        tag_feed(feed, start, end)
-        .filter(F.col("reject_reason").isNotNull())
-        .select(*FEED_COLUMNS, F.col("reject_reason").alias("reason"))
+    counted = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    most = F.lit(copies_per_task).cast("long")
+    few = counted.filter(F.col("_copies") <= most).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    blocks = F.sequence(F.lit(0).cast("long"), F.expr(f"(_copies - 1) div {copies_per_task}"))
+    many = (
+        counted.filter(F.col("_copies") > most)
+        .withColumn("_block", F.explode(blocks))
+        .repartition("_block", *FEED_COLUMNS)
+        .withColumn(
+            "_copy",
+            F.explode(F.sequence(F.col("_block") * most + 1, F.least(F.col("_copies"), (F.col("_block") + 1) * most))),
+        )
+        .drop("_block")
     )
+    key = F.concat(content_hash(), F.lit("-"), F.col("_copy").cast("string"))
+    return few.unionByName(many).withColumn(key_col, key).drop("_copies", "_copy")

@@ -3,7 +3,7 @@
 A source can hold a large share of all articles (a forum that is also the
 fallback name of its dataset), so nothing here windows or groups the article
 rows by source alone without map-side partial aggregation: statistics are
-``groupBy`` aggregates, joined back to the articles through `sized_join`.
+``groupBy`` aggregates, joined back to the articles through `stored_join`.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.config import STUDY_END, STUDY_START
-from closebell.operators.joins import sized_join
+from closebell.operators.joins import stored_join
 from closebell.operators.sessions import calendar_sessions
 
 
@@ -75,7 +75,7 @@ def source_zscore(
     stats = scored.groupBy(source_col).agg(
         F.avg(score_col).alias("_m"), F.stddev_samp(score_col).alias("_sd")
     )
-    joined = sized_join(scored, stats, [source_col], how="left")
+    joined = stored_join(scored, stats, [source_col], how="left")
     return joined.withColumn(out_col, _z(F.col(score_col), F.col("_m"), F.col("_sd"))).drop("_m", "_sd")
 
 
@@ -120,7 +120,7 @@ def point_in_time_zscore(
     m2 = F.greatest(F.col("_W") + F.col("_Q") - F.col("_N") * mean * mean, F.lit(0.0))
     std = F.when((F.col("_N") > 1) & (F.col("_HI") > F.col("_LO")), F.sqrt(m2 / (F.col("_N") - 1)))
     moments = running.select(source_col, session_col, mean.alias("_m"), std.alias("_sd"))
-    joined = sized_join(scored, moments, [source_col, session_col], how="left")
+    joined = stored_join(scored, moments, [source_col, session_col], how="left")
     return joined.withColumn(out_col, _z(F.col(score_col), F.col("_m"), F.col("_sd"))).drop("_m", "_sd")
 
 

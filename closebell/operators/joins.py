@@ -1,32 +1,17 @@
-"""Joining a large frame to a small aggregate of itself, with a checked size."""
+"""Joining a large frame to a small aggregate of itself."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from closebell.sources.workspace import ensure_checkpoint_dir
 
-# The largest side that is broadcast; beyond it the join shuffles both sides
-# and adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def stored_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join `big` to an aggregate `small`, which is stored first and so computed once.
 
-def sized_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join `big` to an aggregate `small`, broadcasting `small` only when its
-    measured row count is at most `max_rows`.
-
-    `small` is checkpointed to the shared checkpoint folder first, so it is
-    computed once, its count is exact, and the join reads the stored copy.
+    Adaptive execution knows the stored bytes: it broadcasts a small table, and
+    otherwise shuffles both sides and splits skewed partitions.
     """
     ensure_checkpoint_dir(big.sparkSession)
-    stored = small.checkpoint(eager=True)
-    if stored.count() <= max_rows:
-        return big.join(F.broadcast(stored), on, how)
-    return big.join(stored, on, how)
+    return big.join(small.checkpoint(eager=True), on, how)

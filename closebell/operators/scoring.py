@@ -13,6 +13,7 @@ Two classifier paths share one output shape (``sentiment_label``,
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
@@ -73,11 +74,11 @@ class TransformersClassifier:
         return [(p.get("label", "") or "", float(p.get("score", 0.0) or 0.0)) for p in preds]
 
 
-_WORKER_MODELS: dict[int, TextClassifier] = {}
+_WORKER_MODELS: dict[str, TextClassifier] = {}
 
 
-def _worker_model(factory: Callable[[], TextClassifier]) -> TextClassifier:
-    key = id(factory)
+def _worker_model(key: str, factory: Callable[[], TextClassifier]) -> TextClassifier:
+    """The worker's model for a key, which is made with the UDF: tasks get new copies of the factory."""
     if key not in _WORKER_MODELS:
         _WORKER_MODELS[key] = factory()
     return _WORKER_MODELS[key]
@@ -94,9 +95,11 @@ def lexicon_predictions(df: DataFrame, text_col: str = "text") -> DataFrame:
 def model_udf(factory: Callable[[], TextClassifier], batch_size: int = 32) -> Callable[[Column], Column]:
     """A pandas UDF ``text -> struct<label string, score double>`` around a model."""
 
+    key = uuid.uuid4().hex
+
     @F.pandas_udf("label string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        model = _worker_model(factory)
+        model = _worker_model(key, factory)
         values = texts.fillna("").tolist()
         labels: list[str] = []
         scores: list[float] = []

@@ -154,8 +154,7 @@ def event_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row with its stable, unique article_id."""
-    feed = load_feed(spark, data_dir).withColumn("_content_hash", clean.content_hash())
-    return clean.with_article_key(feed).select(*FEED_COLUMNS, "article_id")
+    return clean.with_article_key(load_feed(spark, data_dir))
 
 
 # Ingest and its reports -------------------------------------------------------
@@ -282,7 +281,7 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessions.with_cutoff_date(raw_rows(spark, data_dir)).select("event_time_utc", "cutoff_date")
+    return sessions.with_cutoff_date(raw_rows_unkeyed(spark, data_dir)).select("event_time_utc", "cutoff_date")
 
 
 def session_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,12 @@ from closebell.config import MAX_TEXT_CHARS, STUDY_END, STUDY_START
 from closebell.operators.clean import (
     REASON_BAD_TIME,
     REASON_OUT_OF_RANGE,
-    content_hash,
     raw_columns,
     tag_feed,
     with_article_key,
 )
 from closebell.operators.reports import ingest_summary
-from closebell.sources.feed import FEED_COLUMNS, read_feed, spread_small_scan
+from closebell.sources.feed import FEED_COLUMNS, read_feed
 from closebell.sources.stages import REJECT_SCHEMA, StageLayout, read_raw, write_raw
 
 
@@ -56,12 +55,12 @@ def ingest_frame(
     start: str = STUDY_START,
     end: str = STUDY_END,
     max_chars: int = MAX_TEXT_CHARS,
-    salt_buckets: int = 1024,
     observation: Observation | None = None,
 ) -> DataFrame:
     """The news_raw rows of a feed, lazily; with an `observation`, the audit
     counters are collected while the rows are produced."""
-    tagged = tag_feed(feed, start, end)
+    # keyed first, so that the parsing runs on the shuffled rows of every task
+    tagged = tag_feed(with_article_key(feed), start, end)
     if observation is not None:
         reason = F.col("reject_reason")
         tagged = tagged.observe(
@@ -70,11 +69,7 @@ def ingest_frame(
             F.count_if(reason == REASON_BAD_TIME).alias("rows_bad_time"),
             F.count_if(reason == REASON_OUT_OF_RANGE).alias("rows_out_of_range"),
         )
-    stored = (
-        tagged.filter(F.col("reject_reason").isNull())
-        .select(*raw_columns(max_chars), content_hash(FEED_COLUMNS).alias("_content_hash"))
-    )
-    return with_article_key(stored, salt_buckets=salt_buckets)
+    return tagged.filter(F.col("reject_reason").isNull()).select(*raw_columns(max_chars), "article_id")
 
 
 def run_ingest(
@@ -84,19 +79,19 @@ def run_ingest(
     start: str = STUDY_START,
     end: str = STUDY_END,
     max_chars: int = MAX_TEXT_CHARS,
-    salt_buckets: int = 1024,
     quarantine: bool = True,
 ) -> IngestAudit:
     """Replace news_raw with the cleaned feed and, with `quarantine`, write the
-    rejected rows with their reason. Returns the run's counters."""
-    # A feed in fewer partitions than task slots is spread (and stored once),
-    # so the per-row cleaning runs on every slot and both passes below reuse it.
-    feed = spread_small_scan(feed)
+    rejected rows with their reason. Returns the run's counters; rows_stored is
+    counted at the write, apart from the others, so that a loss would show."""
     observation = Observation("ingest_audit")
-    write_raw(ingest_frame(feed, start, end, max_chars, salt_buckets, observation), layout.news_raw, "overwrite")
+    written = Observation("ingest_written")
+    rows = ingest_frame(feed, start, end, max_chars, observation)
+    write_raw(rows.observe(written, F.count(F.lit(1)).alias("rows_stored")), layout.news_raw, "overwrite")
     counts = observation.get
-    stored = counts["rows_read"] - counts["rows_bad_time"] - counts["rows_out_of_range"]
-    audit = IngestAudit(counts["rows_read"], counts["rows_bad_time"], counts["rows_out_of_range"], stored)
+    audit = IngestAudit(
+        counts["rows_read"], counts["rows_bad_time"], counts["rows_out_of_range"], written.get["rows_stored"]
+    )
     if quarantine:
         rejects = tag_feed(feed, start, end).filter(F.col("reject_reason").isNotNull())
         rejects.select(*FEED_COLUMNS, F.col("reject_reason").alias("reason")).write.mode("overwrite").parquet(

@@ -8,6 +8,8 @@ with runtime sizes and skewed partitions are split.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +24,9 @@ def get_spark(app_name: str = "closebell") -> SparkSession:
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    try:
-        return builder.getOrCreate()
-    except Exception:
-        return builder.master("local[*]").getOrCreate()
+    if "PYSPARK_GATEWAY_PORT" not in os.environ and "--master" not in os.environ.get("PYSPARK_SUBMIT_ARGS", ""):
+        builder = builder.master("local[*]")  # started as a plain Python program
+    return builder.getOrCreate()
 
 
 _SHIPPED: set[str] = set()
@@ -34,7 +35,6 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors' Python workers (once per context),
     so Python UDFs can import it even where it is not installed."""
-    import os
     import tempfile
     import zipfile
 

@@ -174,8 +174,8 @@ def append_scores(
     already stored, fails as a whole with `DuplicateKeyError` before anything
     is written. The batch is checkpointed first, so a model runs once per row
     even though the checks and the write read it several times. Returns the
-    number of rows appended. `years`, when the caller knows them, are the
-    event years the batch can hold; the key check reads only those partitions.
+    number of rows appended. `years` is for callers whose keys fix the event year:
+    the key check then reads only those partitions instead of all stored keys.
     """
     rows = _conform(batch, SCORED_SCHEMA).withColumn("event_year", utc_year(F.col("event_time_utc")))
     rows = rows.checkpoint(eager=True)
@@ -183,11 +183,9 @@ def append_scores(
     if n == 0:
         return 0
     if check_keys:
-        # One pass over the batch keys and the stored keys of the batch's years
-        # (an article's key fixes its event year, so other years cannot clash).
-        if years is None:
-            years = [r["event_year"] for r in rows.select("event_year").distinct().collect()]
-        stored = read_table(spark, path, SCORED_STORED_SCHEMA).filter(F.col("event_year").isin(years))
+        stored = read_table(spark, path, SCORED_STORED_SCHEMA)
+        if years is not None:
+            stored = stored.filter(F.col("event_year").isin(years))
         keys = rows.select("article_id", F.lit(1).alias("_batch")).unionByName(
             stored.select("article_id", F.lit(0).alias("_batch"))
         )
@@ -241,7 +239,7 @@ def export_daily_csv(daily: DataFrame, path: str) -> None:
     """
     (
         _conform(daily, DAILY_SCHEMA)
-        .coalesce(1)
+        .repartition(1)  # a coalesce would pull the aggregation above it into the one task
         .sortWithinPartitions("session")
         .write.mode("overwrite")
         .option("header", "true")

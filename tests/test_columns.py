@@ -6,7 +6,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from closebell.functions.metadata import parse_metadata
 from closebell.functions.text import normalize_text
+from closebell.functions.timestamps import parse_utc_timestamp
 from closebell.operators import clean
 from closebell.operators.relevance import is_relevant
 from closebell.functions.sentiment import lexicon_prediction, signed_score
@@ -203,3 +205,14 @@ def test_relevance_keyword_hits_matches_brute_force(spark):
         matching = [t for t in texts if k in t]
         alone = [t for t in matching if sum(o in t for o in MARKET_KEYWORDS) == 1]
         assert got[k] == (rank, len(matching), len(alone)), k
+
+
+@pytest.mark.parametrize("junk", ['{"dataset":"x"}] {"b":2}', '{"a":1}]}', '{"a":1},{"_end":1}', '{"a":1},"b":{}', '{"a":1} x'])
+def test_metadata_with_trailing_junk_is_no_object(spark, junk):
+    parsed = spark.createDataFrame([(junk,)], "t string").select(parse_metadata(F.col("t")).alias("m"))
+    assert parsed.first().m.is_object is False
+
+
+def test_a_time_with_a_trailing_newline_is_not_resolved(spark):
+    times = spark.createDataFrame([("2024-01-05T10:00:00Z\n",), ("2024-01-05\n",)], "t string")
+    assert times.select(parse_utc_timestamp(F.col("t")).alias("t")).filter("t is not null").isEmpty()

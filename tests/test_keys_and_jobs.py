@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from closebell.operators import clean, reports
 from closebell.operators.relevance import relevant_rows
+from closebell.operators.scoring import model_udf
 from closebell.plans.daily import read_scored_stage, run_daily
 from closebell.plans.end_to_end import daily_result, run_end_to_end
 from closebell.plans.folder_jobs import load_calendar, load_feed
@@ -19,12 +20,13 @@ from closebell.sources.stages import (
     read_daily_csv,
     read_raw,
     read_scored,
+    write_raw,
 )
 from tests.conftest import data_dir
 
 
-def _keyed(df, salt_buckets=1024):
-    return clean.with_article_key(df.withColumn("_content_hash", clean.content_hash()), salt_buckets=salt_buckets)
+def _keyed(df, copies_per_task=100_000):
+    return clean.with_article_key(df, copies_per_task=copies_per_task)
 
 
 def test_identical_rows_get_distinct_stable_keys(spark):
@@ -33,8 +35,8 @@ def test_identical_rows_get_distinct_stable_keys(spark):
         ("2024-01-03", "other", None), (None, None, None), (None, None, None), ("", "", ""),
     ]
     df = spark.createDataFrame(rows, "date string, text string, extra_fields string")
-    first = _keyed(df.repartition(3), salt_buckets=7).collect()
-    second = _keyed(df.repartition(5).orderBy(F.rand(7)), salt_buckets=7).collect()
+    first = _keyed(df.repartition(3), 7).collect()
+    second = _keyed(df.repartition(5).orderBy(F.rand(7)), 7).collect()
     assert len(first) == len(rows) and len({r.article_id for r in first}) == len(rows)
     pairs = lambda rs: sorted((r.date or "", r.text or "", r.extra_fields or "", r.article_id) for r in rs)
     assert pairs(first) == pairs(second)
@@ -42,7 +44,7 @@ def test_identical_rows_get_distinct_stable_keys(spark):
     assert hot == list(range(1, 501))
 
 
-def test_keys_do_not_depend_on_salt_buckets(spark):
+def test_keys_do_not_depend_on_copies_per_task(spark):
     rows = [("a", "t", "{}")] * 40 + [("b", "u", "{}")] * 3
     df = spark.createDataFrame(rows, "date string, text string, extra_fields string")
     a = sorted(r.article_id for r in _keyed(df, 1).collect())
@@ -141,21 +143,67 @@ def test_plan_slices():
     assert plan_slices([], 8) == []
 
 
-def test_sized_join_shuffle_path_matches_broadcast(spark):
-    from closebell.operators.joins import sized_join
+def test_no_row_is_lost_when_the_order_changes_with_each_evaluation(spark):
+    rows = spark.range(20_000).select(
+        F.col("id").cast("string").alias("date"), F.lit("t").alias("text"), F.lit("{}").alias("extra_fields")
+    )
+    keyed = _keyed(rows.repartition(7).orderBy(F.rand()))
+    assert keyed.select("article_id").distinct().count() == 20_000
+    assert keyed.count() == 20_000
 
-    big = spark.createDataFrame([(i % 7, i) for i in range(200)], "k int, v int")
-    small = big.groupBy("k").count()
-    broadcast_rows = sorted(sized_join(big, small, ["k"]).collect())
-    shuffle_rows = sorted(sized_join(big, small, ["k"], max_rows=0).collect())
-    assert broadcast_rows == shuffle_rows and len(shuffle_rows) == 200
 
+def test_stored_scores_reject_a_key_of_another_year(spark, workspace):
+    schema = "article_id string, event_time_utc timestamp, source string, subset string, sentiment_score double, "
+    schema += "sentiment_label string"
+    first = spark.createDataFrame([("k", None, "s", "d", 0.5, "positive")], schema).withColumn(
+        "event_time_utc", F.timestamp_seconds(F.lit(1_700_000_000))
+    )
+    append_scores(spark, first, workspace.news_scored)
+    for moment in (F.timestamp_seconds(F.lit(1_720_000_000)), F.lit(None).cast("timestamp")):
+        with pytest.raises(DuplicateKeyError):
+            append_scores(spark, first.withColumn("event_time_utc", moment), workspace.news_scored)
+    assert read_scored(spark, workspace.news_scored).count() == 1
 
-def test_spread_small_scan_keeps_every_row(spark):
-    from closebell.sources.feed import spread_small_scan
 
-    rows = [("d", "t", None)] * 5 + [(None, None, "{}"), ("x", "y", "z")]
-    df = spark.createDataFrame(rows, "date string, text string, extra_fields string").coalesce(1)
-    spread = spread_small_scan(df)
-    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert sorted(map(tuple, spread.collect()), key=repr) == sorted(rows, key=repr)
+def test_raw_table_append_adds_to_what_is_stored(spark, workspace):
+    run_ingest(spark, load_feed(spark, data_dir("sf0.001")), workspace)
+    stored = read_raw(spark, workspace.news_raw)
+    before = stored.count()
+    write_raw(stored.limit(3).withColumn("article_id", F.concat("article_id", F.lit("x"))), workspace.news_raw, "append")
+    assert read_raw(spark, workspace.news_raw).count() == before + 3
+
+
+def test_audit_counts_what_is_written(spark, workspace, monkeypatch):
+    from closebell.plans import ingest
+
+    whole = ingest.ingest_frame
+    monkeypatch.setattr(ingest, "ingest_frame", lambda *a: whole(*a).filter(F.length("text") % 2 == 0))
+    audit = run_ingest(spark, load_feed(spark, data_dir("sf0.001")), workspace)
+    assert audit.rows_stored < audit.rows_read - audit.rows_skipped
+
+
+def test_key_check_names_repeated_and_orphan_rows(spark):
+    scored = spark.createDataFrame([("a",), ("a",), ("b",), ("c",)], "article_id string")
+    raw = spark.createDataFrame([("a",), ("b",)], "article_id string")
+    found = reports.scored_key_check(raw, scored).collect()
+    assert sorted(map(tuple, found)) == [("a", 2, "repeated"), ("c", 1, "orphan")]
+
+
+def test_model_is_built_once_per_worker(spark, tmp_path):
+    from functools import partial
+
+    class CountedModel:
+        def __init__(self, folder):
+            import os
+            import uuid
+
+            open(f"{folder}/{os.getpid()}-{uuid.uuid4()}", "w").close()
+
+        def __call__(self, texts):
+            return [("positive", 1.0) for _ in texts]
+
+    texts = spark.range(64).repartition(16).select(F.col("id").cast("string").alias("text"))
+    predict = model_udf(partial(CountedModel, str(tmp_path)))
+    assert {r[0].label for r in texts.select(predict("text")).collect()} == {"positive"}
+    builds = [p.name.split("-")[0] for p in tmp_path.iterdir()]
+    assert builds and len(builds) == len(set(builds))
