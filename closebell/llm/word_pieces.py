@@ -128,9 +128,9 @@ def encode_pieces(docs: DataFrame, model_file: str, bucket_bytes: int = BUCKET_B
     words = (
         dealt.select("bucket", "doc_id", F.explode(F.regexp_extract_all(marked, F.lit(f"({WORD})"), F.lit(1))).alias("word"))
         .groupBy("bucket", "word")
-        .agg(F.count(F.struct("doc_id")).alias("uses"))
+        .agg(F.count("doc_id").alias("uses"))
         # always true; with it both sides need the same columns, and one shuffle serves both
-        .filter("uses > 0")
+        .filter("uses >= 0")
         .filter(F.char_length("word").between(2, LONGEST_WORD))
     )
     pieces = piece_table(spark, model_file)
