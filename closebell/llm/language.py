@@ -128,8 +128,9 @@ def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -
     the driver gets the counts per hash bucket.
     """
     known = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
+    # one row per language, as the model has
     counts = known.groupBy("lang").agg(F.count("*").alias("rows"))
-    sample = known.join(counts, "lang").filter(F.pmod(F.xxhash64("doc_id", "text"), "rows") < sample_per_language)
+    sample = known.join(F.broadcast(counts), "lang").filter(F.pmod(F.xxhash64("doc_id", "text"), "rows") < sample_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):

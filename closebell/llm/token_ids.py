@@ -27,7 +27,7 @@ class TextEncoder:
     cache; when it is full, only the words of the current texts stay.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
