@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import os
 import re
 from array import array
 
@@ -30,6 +31,8 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
 
+        # Tasks already fill all cores; the library's own threads would mostly wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
