@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from closebell.config import STUDY_END, STUDY_START
 from closebell.plans.ingest import IngestAudit, run_ingest
 from closebell.sources.stages import StageLayout, overwrite_scores, read_raw, read_scored, table_exists
-from closebell.sources.workspace import ensure_checkpoint_dir
 
 
 def prune_orphan_scores(spark: SparkSession, layout: StageLayout) -> int:
@@ -23,10 +22,7 @@ def prune_orphan_scores(spark: SparkSession, layout: StageLayout) -> int:
     orphans = scored.join(keys, "article_id", "left_anti").count()
     if orphans == 0:
         return 0
-    ensure_checkpoint_dir(spark)
-    # Materialise the kept rows first: news_scored is both read and replaced.
-    kept = scored.join(keys, "article_id", "left_semi").checkpoint(eager=True)
-    overwrite_scores(kept, layout.news_scored)
+    overwrite_scores(scored.join(keys, "article_id", "left_semi"), layout.news_scored)
     return orphans
 
 

@@ -2,7 +2,7 @@
 ``news_scored``.
 
 Work is committed in slices of about a million pending rows (whole event
-years packed together, or one year split by key hash). Before each slice the pending rows are found again with an anti join
+years packed together, or one year split by key hash). A run starts by finding the pending rows with an anti join
 against what is stored, so a rerun, or a run restarted after a stop, scores
 only what is missing; a stop loses at most the slice in flight. The keyword
 filter and the anti join run before the classifier, so irrelevant or already
@@ -27,6 +27,10 @@ from closebell.operators.relevance import relevant_rows
 from closebell.operators.reports import relevance_report, scoring_backlog
 from closebell.operators.scoring import TextClassifier, pending_rows, score_rows
 from closebell.sources.stages import SCORED_STORED_SCHEMA, StageLayout, append_scores, read_raw, read_scored, read_table
+from closebell.sources.workspace import fresh_workspace
+
+# More than the buckets of any one event year.
+YEAR_PARTS = 1_000_000
 
 
 @dataclass
@@ -46,30 +50,37 @@ def pending_for(
     return pending_rows(relevant_rows(raw, keywords, filtered_subsets), read_scored(spark, layout.news_scored))
 
 
-def plan_slices(year_counts: list[tuple[int, int]], slice_rows: int) -> list[tuple[list[int], int]]:
-    """Group pending rows into slices of about `slice_rows`: consecutive small
-    years share a slice, a large year is split into hash buckets. Returns
-    ``(years, buckets)`` pairs."""
-    slices: list[tuple[list[int], int]] = []
-    group: list[int] = []
-    group_rows = 0
-    for year, n in sorted(year_counts):
-        if n > slice_rows:
-            if group:
-                slices.append((group, 1))
-                group, group_rows = [], 0
-            slices.append(([year], -(-n // slice_rows)))
-        elif group_rows + n > slice_rows:
-            slices.append((group, 1))
-            group, group_rows = [year], n
-        else:
-            group.append(year)
-            group_rows += n
-    if group:
-        slices.append((group, 1))
+def plan_slices(part_counts: list[tuple[int, int]], slice_rows: int) -> list[list[int]]:
+    """Group consecutive parts of the pending rows into slices of at most `slice_rows`, or of one part."""
+    slices: list[list[int]] = []
+    room = 0
+    for part, n in sorted(part_counts):
+        if not slices or n > room:
+            slices.append([])
+            room = slice_rows
+        slices[-1].append(part)
+        room -= n
     return slices
 
 
+def store_pending(spark: SparkSession, pending: DataFrame, year_rows: dict[int, int], slice_rows: int) -> DataFrame:
+    """Write the pending rows to the shared folder in parts that can be read on their own.
+
+    A part is an event year, or a hash bucket of a year with more than
+    `slice_rows` articles (`year_rows` has all of a year's, pending or not).
+    Returns the stored rows with their part, which starts with the year.
+    """
+    buckets = F.create_map(*[F.lit(x) for year, n in year_rows.items() for x in (year, -(-n // slice_rows))])
+    bucket = F.pmod(F.xxhash64("article_id"), buckets[F.col("event_year")].cast("long"))
+    rows = pending.select(
+        "article_id", "event_time_utc", "source", "subset", "text", (F.col("event_year") * F.lit(YEAR_PARTS) + bucket).alias("part")
+    )
+    path = fresh_workspace(spark, "pending-scores")
+    # several tasks share a part, and each writes to few
+    rows.repartition("part", F.crc32("article_id") % 16).write.partitionBy("part").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def run_incremental_scoring(
     spark: SparkSession,
     layout: StageLayout,
@@ -85,36 +96,27 @@ def run_incremental_scoring(
     `classifier` is a picklable factory of a `TextClassifier`; ``None`` uses
     the built-in lexicon expression. `through_year` stops after that event
     year (a bounded backfill). Slices hold about `slice_rows` pending rows and
-    each is committed on its own, bounding the work a stop can lose. Before
-    each slice the pending rows are found again by an anti join restricted to
-    the slice's year partitions (an article's key fixes its year), so a replay
-    never scores a row twice.
+    each is committed on its own, bounding the work a stop can lose. The pending
+    rows are found once and stored by slice, so that a slice reads its own rows alone.
     """
-    raw = read_raw(spark, layout.news_raw)
-    relevant = relevant_rows(raw, keywords, filtered_subsets)
+    raw = read_raw(spark, layout.news_raw).filter(F.col("event_year").isNotNull())
     if through_year is not None:
-        relevant = relevant.filter(F.col("event_year") <= through_year)
-    stored = read_table(spark, layout.news_scored, SCORED_STORED_SCHEMA)
-    waiting = pending_rows(relevant, stored).groupBy("event_year").count()
-    # One row per event year with pending rows: a bounded list.
-    year_counts = [(r["event_year"], r["count"]) for r in waiting.collect()]
-    slices = 0
+        raw = raw.filter(F.col("event_year") <= through_year)
+    # One row per event year: a bounded list.
+    year_rows = {r["event_year"]: r["count"] for r in raw.groupBy("event_year").count().collect()}
+    if not year_rows:
+        return ScoringRun(0, 0)
+    scored = read_table(spark, layout.news_scored, SCORED_STORED_SCHEMA)
+    pending = pending_rows(relevant_rows(raw, keywords, filtered_subsets), scored)
+    stored = store_pending(spark, pending, year_rows, slice_rows)
+    part_counts = [(r["part"], r["count"]) for r in stored.groupBy("part").count().collect()]
+    slices = plan_slices(part_counts, slice_rows)
     appended = 0
-    for years, buckets in plan_slices(year_counts, slice_rows):
-        part = relevant.filter(F.col("event_year").isin(years))
-        stored_part = read_table(spark, layout.news_scored, SCORED_STORED_SCHEMA).filter(
-            F.col("event_year").isin(years)
-        )
-        for bucket in range(buckets):
-            rows = part
-            if buckets > 1:
-                rows = rows.filter(F.pmod(F.xxhash64("article_id"), F.lit(buckets)) == bucket)
-            todo = pending_rows(rows, stored_part)
-            n = append_scores(spark, score_rows(todo, classifier, batch_size), layout.news_scored, years=years)
-            if n:
-                appended += n
-                slices += 1
-    return ScoringRun(slices, appended)
+    for parts in slices:
+        todo = stored.filter(F.col("part").between(parts[0], parts[-1]))
+        years = sorted({part // YEAR_PARTS for part in parts})
+        appended += append_scores(spark, score_rows(todo, classifier, batch_size), layout.news_scored, years=years)
+    return ScoringRun(len(slices), appended)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -8,6 +8,7 @@ Writes go by column name, never by position.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,17 +149,37 @@ def read_scored(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, SCORED_STORED_SCHEMA).select(*SCORED_SCHEMA.fieldNames())
 
 
+def replace_by_year(df: DataFrame, path: str) -> None:
+    """Write `df` beside the table at `path`, then let it take the table's place.
+
+    A write that fails leaves the table as it was, and `df` may read the table
+    it replaces. The version before stays beside it, named ``<path>.before-<id>``.
+    """
+    version = uuid.uuid4().hex[:12]
+    spark = df.sparkSession
+    df.write.partitionBy("event_year").parquet(f"{path}.next-{version}")
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    table, written, before = map(hadoop_path, (path, f"{path}.next-{version}", f"{path}.before-{version}"))
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    replaces = fs.exists(table)
+    if replaces and not fs.rename(table, before):
+        raise OSError(f"{path} can't be renamed; its new version is {written}")
+    if not fs.rename(written, table):
+        if replaces:
+            fs.rename(before, table)
+        raise OSError(f"{written} can't be renamed to {path}")
+
+
 def write_raw(df: DataFrame, path: str, mode: str) -> None:
     """Write news_raw rows by name: ``overwrite`` replaces, ``append`` adds.
 
     Spark creates the table with the declared schema on the first write.
     """
-    (
-        _conform(df, RAW_SCHEMA)
-        .write.mode(mode)
-        .partitionBy("event_year")
-        .parquet(path)
-    )
+    rows = _conform(df, RAW_SCHEMA)
+    if mode == "overwrite":
+        replace_by_year(rows, path)
+    else:
+        rows.write.mode(mode).partitionBy("event_year").parquet(path)
 
 
 def append_scores(
@@ -205,7 +226,7 @@ def append_scores(
 def overwrite_scores(df: DataFrame, path: str) -> None:
     """Replace news_scored with `df` (used to prune orphans after a refresh)."""
     rows = _conform(df, SCORED_SCHEMA).withColumn("event_year", utc_year(F.col("event_time_utc")))
-    rows.write.mode("overwrite").partitionBy("event_year").parquet(path)
+    replace_by_year(rows, path)
 
 
 def read_stage(

@@ -1,6 +1,8 @@
 """Article keys, stored stages, reruns and restarts, on rows built here and on
 the smallest data folder."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,11 +14,13 @@ from closebell.plans.end_to_end import daily_result, run_end_to_end
 from closebell.plans.folder_jobs import load_calendar, load_feed
 from closebell.plans.ingest import run_ingest
 from closebell.plans.refresh import run_full_refresh
+from closebell.plans import score
 from closebell.plans.score import plan_slices, run_incremental_scoring
 from closebell.sources.stages import (
     DuplicateKeyError,
     StageMissingError,
     append_scores,
+    overwrite_scores,
     read_daily_csv,
     read_raw,
     read_scored,
@@ -139,7 +143,7 @@ def test_refresh_prunes_orphans(spark, workspace):
 
 
 def test_plan_slices():
-    assert plan_slices([(2010, 3), (2011, 4), (2012, 10), (2013, 1)], 8) == [([2010, 2011], 1), ([2012], 2), ([2013], 1)]
+    assert plan_slices([(2010, 3), (2011, 4), (2012, 10), (2013, 1)], 8) == [[2010, 2011], [2012], [2013]]
     assert plan_slices([], 8) == []
 
 
@@ -207,3 +211,42 @@ def test_model_is_built_once_per_worker(spark, tmp_path):
     assert {r[0].label for r in texts.select(predict("text")).collect()} == {"positive"}
     builds = [p.name.split("-")[0] for p in tmp_path.iterdir()]
     assert builds and len(builds) == len(set(builds))
+
+
+def test_stopped_scoring_continues_and_slices_read_their_own_rows(spark, workspace, monkeypatch):
+    run_ingest(spark, load_feed(spark, data_dir("sf0.001")), workspace)
+    scans, append = [], score.append_scores
+
+    def stops_at_third(spark, batch, path, **options):
+        scans.append(re.findall(r"PartitionFilters: \[.*?part#\d+L? >= (\d+)", batch._jdf.queryExecution().executedPlan().toString()))
+        if len(scans) == 3:
+            raise RuntimeError("stopped")
+        return append(spark, batch, path, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(score, "append_scores", stops_at_third)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run_incremental_scoring(spark, workspace, slice_rows=10)
+    # one pruned scan for each slice, and each of other parts
+    assert [len(s) for s in scans] == [1, 1, 1] and len({s[0] for s in scans}) == 3
+    run_incremental_scoring(spark, workspace)
+    clean_run = type(workspace)(f"{workspace.root}/clean")
+    write_raw(read_raw(spark, workspace.news_raw), clean_run.news_raw, "overwrite")
+    run_incremental_scoring(spark, clean_run)
+    rows = [sorted(map(str, read_scored(spark, w.news_scored).collect())) for w in (workspace, clean_run)]
+    assert rows[0] == rows[1] and rows[0]
+
+
+def test_failed_replacement_leaves_the_tables(spark, workspace):
+    run_ingest(spark, load_feed(spark, data_dir("odd")).limit(200), workspace)
+    run_incremental_scoring(spark, workspace)
+    raw, scored = read_raw(spark, workspace.news_raw), read_scored(spark, workspace.news_scored)
+    before = raw.count(), scored.count()
+    fails = F.when(F.rand() >= 0, F.raise_error(F.lit("stopped")))
+    with pytest.raises(Exception, match="stopped"):
+        write_raw(raw.withColumn("source", fails.cast("string")), workspace.news_raw, "overwrite")
+    with pytest.raises(Exception, match="stopped"):
+        overwrite_scores(scored.withColumn("source", fails.cast("string")), workspace.news_scored)
+    assert (read_raw(spark, workspace.news_raw).count(), read_scored(spark, workspace.news_scored).count()) == before
+    overwrite_scores(scored.filter("sentiment_score > 0"), workspace.news_scored)
+    assert read_scored(spark, workspace.news_scored).filter("sentiment_score <= 0").isEmpty()
