@@ -64,6 +64,6 @@ class TextEncoder:
 
 
 @functools.cache
-def text_encoder(tokenizer_file: str) -> TextEncoder:
+def text_encoder(tokenizer_file: str, max_words: int = 400_000) -> TextEncoder:
     """One encoder per Python worker and file, so that its cache serves all tasks."""
-    return TextEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file, max_words)

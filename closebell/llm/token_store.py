@@ -24,6 +24,8 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
+# Encoding takes most of the time here, and nothing else in the task needs memory: about 200 MB.
+CACHED_WORDS = 1_000_000
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -34,7 +36,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(tokenizer_file), int(end_id).to_bytes(4, "little")
+        encoder, end = text_encoder(tokenizer_file, CACHED_WORDS), int(end_id).to_bytes(4, "little")
         for batch in small_batches(batches, "text"):
             ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
