@@ -45,7 +45,9 @@ class TextEncoder:
         return [array("I", e.ids).tobytes() for e in encoded]
 
     def _words(self, text: str) -> list[str]:
-        return [text] if RARE_SPACE.search(text) else self.split(text)
+        # No rare space is printable, and that is much faster to ask than to search.
+        rare = not text.replace("\n", " ").isprintable() and RARE_SPACE.search(text)
+        return [text] if rare else self.split(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null or empty text has none."""
