@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from closebell.llm import embedding_dedup, language, packing, personal_data, sharding, simhash, token_store, vector_search, warc, word_pieces
 from closebell.llm.running_totals import with_running_total
+from closebell.llm.vector_tiles import usable
 from closebell.session import ship_package
 from closebell.sources.workspace import fresh_workspace
 
@@ -114,7 +115,9 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest product in steps of 1/64."""
-    steps = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.floor(x * 64).cast("double"))
+    vector = F.col("embedding").cast("array<double>")
+    # rounding down would make finite numbers of NaN and infinity
+    steps = F.when(usable(vector), F.transform(vector, lambda x: F.floor(x * 64).cast("double")))
     wanted = F.coalesce(F.col("vec_id") % 20 == 0, F.lit(False))
     return vector_search.top_k(read_table(spark, data_dir, "embeddings"), "vec_id", steps, wanted, k=20)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 TILE_ROWS = 8192
 
 
-def usable(vector: str) -> Column:
+def usable(vector: str | Column) -> Column:
     """True where an array column is not null and holds finite numbers only."""
     finite = F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     return F.coalesce(finite, F.lit(False))
