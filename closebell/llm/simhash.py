@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closebell.llm.components import connected_components
 from closebell.llm.texts import slices, small_batches
@@ -67,15 +68,20 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """Per row of `docs` (doc_id, text): doc_id and `print`, the fingerprint as a signed 64-bit integer."""
+    """Per row of `docs` (doc_id, text): doc_id and `print`, the fingerprint as a signed 64-bit integer.
+
+    An id is a whole number, or a struct where several values tell rows apart.
+    """
+    kind = docs.schema["doc_id"].dataType
+    id_type = kind.simpleString() if isinstance(kind, StructType) else "long"
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             prints = np.array([fingerprint(t, shingle_words) for t in batch["text"].to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "print"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(hashed, "doc_id long, print long")
+    rows = docs.select(F.col("doc_id").cast(id_type), F.col("text").cast("string"))
+    return rows.mapInArrow(hashed, f"doc_id {id_type}, print long")
 
 
 def bit_correlation(prints: DataFrame) -> np.ndarray:
