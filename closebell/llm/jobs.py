@@ -80,8 +80,10 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The SentencePiece ids of every document."""
-    return word_pieces.encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    """The SentencePiece ids of every document, and a digest of the text that they decode to."""
+    model_file = tokenizer_file("piece_bpe_32k.model")
+    encoded = word_pieces.encode_pieces(read_table(spark, data_dir, "documents"), model_file)
+    return word_pieces.decode_pieces(encoded, model_file).select("doc_id", "ids", F.sha2("text", 256).alias("text_sha256"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

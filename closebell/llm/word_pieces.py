@@ -175,12 +175,12 @@ def encode_pieces(docs: DataFrame, model_file: str, bucket_bytes: int = BUCKET_B
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """The texts of `encoded` (doc_id, ids): doc_id and text. No ids give an empty text, null gives null."""
+    """The texts of `encoded` (doc_id, ids): doc_id, ids and text. No ids give an empty text, null gives null."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_file)
         for batch in batches:
             texts = [None if ids is None else model.decode(ids) for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
