@@ -83,17 +83,18 @@ def tag_feed(feed: DataFrame, start: str = STUDY_START, end: str = STUDY_END) ->
     return tagged.withColumn("reject_reason", bind(F.col("event_time_utc"), why))
 
 
-def raw_columns(max_chars: int = MAX_TEXT_CHARS) -> list[Column]:
-    """news_raw columns of a tagged feed row, without the key."""
-    return [
-        F.col("event_time_utc"),
-        F.col("date").alias("date_utc"),
-        normalize_text(F.col("text"), max_chars).alias("text"),
-        F.col("extra_fields"),
-        source_name().alias("source"),
-        subset_name().alias("subset"),
-        utc_year(F.col("event_time_utc")).alias("event_year"),
-    ]
+def raw_columns(max_chars: int = MAX_TEXT_CHARS) -> dict[str, Column]:
+    """news_raw columns of a tagged feed row by name, without the key."""
+    columns = {
+        "event_time_utc": F.col("event_time_utc"),
+        "date_utc": F.col("date"),
+        "text": normalize_text(F.col("text"), max_chars),
+        "extra_fields": F.col("extra_fields"),
+        "source": source_name(),
+        "subset": subset_name(),
+        "event_year": utc_year(F.col("event_time_utc")),
+    }
+    return {name: column.alias(name) for name, column in columns.items()}
 
 
 def content_hash(cols: tuple[str, ...] = FEED_COLUMNS) -> Column:

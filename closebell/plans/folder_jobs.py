@@ -17,7 +17,7 @@ from closebell.operators import clean, features, relevance, reports, scoring, se
 from closebell.plans import coverage as coverage_plan
 from closebell.plans import daily as daily_plan
 from closebell.plans.end_to_end import daily_result, run_end_to_end
-from closebell.plans.ingest import audit_frame, ingest_frame, read_rejects, run_ingest
+from closebell.plans.ingest import audit_frame, ingest_frame, run_ingest
 from closebell.plans.refresh import run_full_refresh
 from closebell.plans.score import run_incremental_scoring
 from closebell.sources.closures import nyse_rule_closures, read_market_closures
@@ -29,6 +29,7 @@ from closebell.sources.stages import (
     export_daily_csv,
     read_daily_csv,
     read_raw,
+    read_rejects,
     read_scored,
     write_raw,
 )
@@ -60,7 +61,7 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_rows_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """news_raw columns without the article key, for reports that never use it."""
     tagged = clean.tag_feed(load_feed(spark, data_dir))
-    return tagged.filter(F.col("reject_reason").isNull()).select(*clean.raw_columns())
+    return tagged.filter(F.col("reject_reason").isNull()).select(*clean.raw_columns().values())
 
 
 def relevant_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +176,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined feed rows of an ingest run, with their reason."""
     layout = _ingested(spark, data_dir, "rejects")
-    return read_rejects(spark, layout)
+    return read_rejects(spark, layout.news_raw)
 
 
 def raw_table_write(spark: SparkSession, data_dir: str) -> DataFrame:

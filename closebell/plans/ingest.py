@@ -1,9 +1,10 @@
 """Ingest job: raw feed -> ``news_raw``, with the rejected rows quarantined.
 
-The feed is scanned, every row's metadata is parsed once, and rows whose event
-time resolves inside the study range are cleaned, keyed and written. A full run
-replaces ``news_raw`` (so a rerun stores nothing twice) and records counters of
-what was read, stored and dropped, and why.
+The feed is evaluated once and every row's metadata is parsed once. Rows whose
+event time resolves inside the study range are cleaned and keyed; the others are
+written beside them, as delivered and with the reason. A full run replaces
+``news_raw`` (so a rerun stores nothing twice) and records counters of what was
+read, stored and dropped, and why.
 
 Run it on its own::
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ from closebell.operators.clean import (
     with_article_key,
 )
 from closebell.operators.reports import ingest_summary
-from closebell.sources.feed import FEED_COLUMNS, read_feed
-from closebell.sources.stages import REJECT_SCHEMA, StageLayout, read_raw, write_raw
+from closebell.sources.feed import read_feed
+from closebell.sources.stages import OUTCOME, STORED, StageLayout, read_raw, write_raw
 
 
 @dataclass
@@ -50,26 +52,39 @@ class IngestAudit:
 AUDIT_SCHEMA = "rows_read bigint, rows_bad_time bigint, rows_out_of_range bigint, rows_skipped bigint, rows_stored bigint"
 
 
-def ingest_frame(
+def feed_outcomes(
     feed: DataFrame,
     start: str = STUDY_START,
     end: str = STUDY_END,
     max_chars: int = MAX_TEXT_CHARS,
     observation: Observation | None = None,
 ) -> DataFrame:
-    """The news_raw rows of a feed, lazily; with an `observation`, the audit
-    counters are collected while the rows are produced."""
+    """Every feed row as it goes into news_raw, lazily, with its outcome; with an
+    `observation`, the audit counters are collected while the rows are produced."""
     # keyed first, so that the parsing runs on the shuffled rows of every task
     tagged = tag_feed(with_article_key(feed), start, end)
+    reason = F.col("reject_reason")
     if observation is not None:
-        reason = F.col("reject_reason")
         tagged = tagged.observe(
             observation,
             F.count(F.lit(1)).alias("rows_read"),
             F.count_if(reason == REASON_BAD_TIME).alias("rows_bad_time"),
             F.count_if(reason == REASON_OUT_OF_RANGE).alias("rows_out_of_range"),
         )
-    return tagged.filter(F.col("reject_reason").isNull()).select(*raw_columns(max_chars), "article_id")
+    stored = reason.isNull()
+    cleaned = {"text": F.col("text"), "event_year": F.lit(None).cast("int")}
+    columns = [F.when(stored, c).otherwise(cleaned[n]).alias(n) if n in cleaned else c for n, c in raw_columns(max_chars).items()]
+    return tagged.select(
+        *columns, F.when(stored, F.col("article_id")).alias("article_id"), F.coalesce(reason, F.lit(STORED)).alias(OUTCOME)
+    )
+
+
+def ingest_frame(
+    feed: DataFrame, start: str = STUDY_START, end: str = STUDY_END, max_chars: int = MAX_TEXT_CHARS
+) -> DataFrame:
+    """The articles that ingest stores from a feed, lazily."""
+    tagged = tag_feed(with_article_key(feed), start, end)
+    return tagged.filter(F.col("reject_reason").isNull()).select(*raw_columns(max_chars).values(), "article_id")
 
 
 def run_ingest(
@@ -80,28 +95,22 @@ def run_ingest(
     end: str = STUDY_END,
     max_chars: int = MAX_TEXT_CHARS,
     quarantine: bool = True,
+    notes: dict[str, Any] | None = None,
 ) -> IngestAudit:
-    """Replace news_raw with the cleaned feed and, with `quarantine`, write the
+    """Replace news_raw with the cleaned feed and, with `quarantine`, the
     rejected rows with their reason. Returns the run's counters; rows_stored is
     counted at the write, apart from the others, so that a loss would show."""
     observation = Observation("ingest_audit")
     written = Observation("ingest_written")
-    rows = ingest_frame(feed, start, end, max_chars, observation)
-    write_raw(rows.observe(written, F.count(F.lit(1)).alias("rows_stored")), layout.news_raw, "overwrite")
+    rows = feed_outcomes(feed, start, end, max_chars, observation)
+    if not quarantine:
+        rows = rows.filter(F.col(OUTCOME) == STORED)
+    counted = rows.observe(written, F.count_if(F.col(OUTCOME) == STORED).alias("rows_stored"))
+    write_raw(counted, layout.news_raw, "overwrite", notes)
     counts = observation.get
-    audit = IngestAudit(
+    return IngestAudit(
         counts["rows_read"], counts["rows_bad_time"], counts["rows_out_of_range"], written.get["rows_stored"]
     )
-    if quarantine:
-        rejects = tag_feed(feed, start, end).filter(F.col("reject_reason").isNotNull())
-        rejects.select(*FEED_COLUMNS, F.col("reject_reason").alias("reason")).write.mode("overwrite").parquet(
-            layout.rejects
-        )
-    return audit
-
-
-def read_rejects(spark: SparkSession, layout: StageLayout) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).parquet(layout.rejects)
 
 
 def audit_frame(spark: SparkSession, audit: IngestAudit) -> DataFrame:

@@ -27,7 +27,7 @@ from closebell.operators.relevance import relevant_rows
 from closebell.operators.reports import relevance_report, scoring_backlog
 from closebell.operators.scoring import TextClassifier, pending_rows, score_rows
 from closebell.sources.stages import SCORED_STORED_SCHEMA, StageLayout, append_scores, read_raw, read_scored, read_table
-from closebell.sources.workspace import fresh_workspace
+from closebell.sources.workspace import scratch_folder
 
 # More than the buckets of any one event year.
 YEAR_PARTS = 1_000_000
@@ -63,8 +63,8 @@ def plan_slices(part_counts: list[tuple[int, int]], slice_rows: int) -> list[lis
     return slices
 
 
-def store_pending(spark: SparkSession, pending: DataFrame, year_rows: dict[int, int], slice_rows: int) -> DataFrame:
-    """Write the pending rows to the shared folder in parts that can be read on their own.
+def store_pending(pending: DataFrame, path: str, year_rows: dict[int, int], slice_rows: int) -> DataFrame:
+    """Write the pending rows to `path` in parts that can be read on their own.
 
     A part is an event year, or a hash bucket of a year with more than
     `slice_rows` articles (`year_rows` has all of a year's, pending or not).
@@ -75,10 +75,9 @@ def store_pending(spark: SparkSession, pending: DataFrame, year_rows: dict[int,
     rows = pending.select(
         "article_id", "event_time_utc", "source", "subset", "text", (F.col("event_year") * F.lit(YEAR_PARTS) + bucket).alias("part")
     )
-    path = fresh_workspace(spark, "pending-scores")
     # several tasks share a part, and each writes to few
     rows.repartition("part", F.crc32("article_id") % 16).write.partitionBy("part").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return pending.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_incremental_scoring(
@@ -108,14 +107,15 @@ def run_incremental_scoring(
         return ScoringRun(0, 0)
     scored = read_table(spark, layout.news_scored, SCORED_STORED_SCHEMA)
     pending = pending_rows(relevant_rows(raw, keywords, filtered_subsets), scored)
-    stored = store_pending(spark, pending, year_rows, slice_rows)
-    part_counts = [(r["part"], r["count"]) for r in stored.groupBy("part").count().collect()]
-    slices = plan_slices(part_counts, slice_rows)
     appended = 0
-    for parts in slices:
-        todo = stored.filter(F.col("part").between(parts[0], parts[-1]))
-        years = sorted({part // YEAR_PARTS for part in parts})
-        appended += append_scores(spark, score_rows(todo, classifier, batch_size), layout.news_scored, years=years)
+    with scratch_folder(spark, "pending-scores") as folder:
+        stored = store_pending(pending, folder, year_rows, slice_rows)
+        part_counts = [(r["part"], r["count"]) for r in stored.groupBy("part").count().collect()]
+        slices = plan_slices(part_counts, slice_rows)
+        for parts in slices:
+            todo = stored.filter(F.col("part").between(parts[0], parts[-1]))
+            years = sorted({part // YEAR_PARTS for part in parts})
+            appended += append_scores(spark, score_rows(todo, classifier, batch_size), layout.news_scored, years=years)
     return ScoringRun(len(slices), appended)
 
 

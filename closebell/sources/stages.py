@@ -3,20 +3,22 @@ and the coverage tables, as Parquet or CSV datasets under one folder.
 
 ``news_raw`` and ``news_scored`` are partitioned by ``event_year`` so that the
 scoring job can commit one year slice at a time and later reads prune by year.
-Writes go by column name, never by position.
+Both are versioned (`closebell.sources.versions`), so replacing one is a single
+switch. ``news_raw`` also holds the feed rows that ingest rejected, in partitions
+of their own. Writes go by column name, never by position.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from closebell.functions.timestamps import utc_year
+from closebell.sources.versions import current_version, new_folder, put_in_force
 
 RAW_SCHEMA = T.StructType(
     [
@@ -31,6 +33,12 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+# What became of a feed row: stored, or the reason it was rejected. A rejected row
+# keeps its text as delivered and has no key.
+OUTCOME = "outcome"
+STORED = "stored"
+RAW_STORED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(OUTCOME, T.StringType(), True)])
+
 SCORED_SCHEMA = T.StructType(
     [
         T.StructField("article_id", T.StringType(), True),
@@ -54,16 +62,6 @@ DAILY_SCHEMA = T.StructType(
     ]
 )
 
-REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.StringType(), True),
-        T.StructField("text", T.StringType(), True),
-        T.StructField("extra_fields", T.StringType(), True),
-        T.StructField("reason", T.StringType(), True),
-    ]
-)
-
-
 class StageMissingError(RuntimeError):
     """A stage that an earlier step should have written holds no rows."""
 
@@ -87,8 +85,8 @@ class StageLayout:
         return f"{self.root}/news_scored"
 
     @property
-    def rejects(self) -> str:
-        return f"{self.root}/ingest_rejects"
+    def archive(self) -> str:
+        return f"{self.root}/feed_archive"
 
     @property
     def daily_csv(self) -> str:
@@ -120,28 +118,27 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return False
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """True when the stage at `path` has been written."""
+    return current_version(spark, path) is not None
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet stage with its declared schema; an absent stage reads as empty."""
-    if not table_exists(spark, path):
+    """Read a versioned stage with its declared schema; an absent stage reads as empty."""
+    version = current_version(spark, path)
+    if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(version.folder)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, RAW_SCHEMA)
+    """The stored articles of news_raw; the rejected rows' partitions are not read."""
+    return read_table(spark, path, RAW_STORED_SCHEMA).filter(F.col(OUTCOME) == STORED).select(*RAW_SCHEMA.fieldNames())
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The feed rows that the ingest of this news_raw rejected, as delivered, with the reason."""
+    rejected = read_table(spark, path, RAW_STORED_SCHEMA).filter(F.col(OUTCOME) != STORED)
+    return rejected.select(F.col("date_utc").alias("date"), "text", "extra_fields", F.col(OUTCOME).alias("reason"))
 
 
 def read_scored(spark: SparkSession, path: str) -> DataFrame:
@@ -149,37 +146,40 @@ def read_scored(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, SCORED_STORED_SCHEMA).select(*SCORED_SCHEMA.fieldNames())
 
 
-def replace_by_year(df: DataFrame, path: str) -> None:
-    """Write `df` beside the table at `path`, then let it take the table's place.
+def replace_table(df: DataFrame, path: str, partitions: list[str], notes: dict[str, Any] | None = None) -> None:
+    """Write `df` as a new version of the table at `path` and put it in force.
 
     A write that fails leaves the table as it was, and `df` may read the table
-    it replaces. The version before stays beside it, named ``<path>.before-<id>``.
+    it replaces.
     """
-    version = uuid.uuid4().hex[:12]
-    spark = df.sparkSession
-    df.write.partitionBy("event_year").parquet(f"{path}.next-{version}")
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    table, written, before = map(hadoop_path, (path, f"{path}.next-{version}", f"{path}.before-{version}"))
-    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    replaces = fs.exists(table)
-    if replaces and not fs.rename(table, before):
-        raise OSError(f"{path} can't be renamed; its new version is {written}")
-    if not fs.rename(written, table):
-        if replaces:
-            fs.rename(before, table)
-        raise OSError(f"{written} can't be renamed to {path}")
-
-
-def write_raw(df: DataFrame, path: str, mode: str) -> None:
+    folder = new_folder(path)
+    df.write.partitionBy(*partitions).parquet(folder)
+    put_in_force(df.sparkSession, path, folder, notes)
+
+
+def _append(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Add `df` to the version in force, or make it the first one."""
+    version = current_version(df.sparkSession, path)
+    if version is None:
+        replace_table(df, path, partitions)
+    else:
+        df.write.mode("append").partitionBy(*partitions).parquet(version.folder)
+
+
+def write_raw(df: DataFrame, path: str, mode: str, notes: dict[str, Any] | None = None) -> None:
     """Write news_raw rows by name: ``overwrite`` replaces, ``append`` adds.
 
-    Spark creates the table with the declared schema on the first write.
+    Rows may carry their `OUTCOME`; without that column all are articles to store.
     """
-    rows = _conform(df, RAW_SCHEMA)
+    if OUTCOME not in df.columns:
+        df = df.withColumn(OUTCOME, F.lit(STORED))
+    rows = _conform(df, RAW_STORED_SCHEMA)
     if mode == "overwrite":
-        replace_by_year(rows, path)
+        replace_table(rows, path, [OUTCOME, "event_year"], notes)
+    elif mode == "append":
+        _append(rows, path, [OUTCOME, "event_year"])
     else:
-        rows.write.mode(mode).partitionBy("event_year").parquet(path)
+        raise ValueError(f"unknown mode {mode!r}")
 
 
 def append_scores(
@@ -219,14 +219,15 @@ def append_scores(
         )
         if clash:
             raise DuplicateKeyError("the batch repeats an article_id of itself or of news_scored; nothing was appended")
-    rows.write.mode("append").partitionBy("event_year").parquet(path)
+    _append(rows, path, ["event_year"])
     return n
 
 
 def overwrite_scores(df: DataFrame, path: str) -> None:
-    """Replace news_scored with `df` (used to prune orphans after a refresh)."""
+    """Replace news_scored with `df` (used to prune orphans after a refresh); its notes stay."""
     rows = _conform(df, SCORED_SCHEMA).withColumn("event_year", utc_year(F.col("event_time_utc")))
-    replace_by_year(rows, path)
+    version = current_version(df.sparkSession, path)
+    replace_table(rows, path, ["event_year"], version.notes if version else None)
 
 
 def read_stage(

@@ -44,7 +44,7 @@ def clean_stream(
     keyed = stream.withColumn("_position_key", file_position_key())
     tagged = tag_feed(keyed, start, end)
     return tagged.filter(F.col("reject_reason").isNull()).select(
-        *raw_columns(max_chars), F.col("_position_key").alias("article_id")
+        *raw_columns(max_chars).values(), F.col("_position_key").alias("article_id")
     ).select(*RAW_SCHEMA.fieldNames())
 
 

@@ -43,7 +43,7 @@ def score_micro_batch(
     if not years:
         return 0
     stored = read_table(spark, scored_path, SCORED_STORED_SCHEMA).filter(F.col("event_year").isin(years))
-    return append_scores(spark, score_rows(pending_rows(relevant, stored), classifier), scored_path)
+    return append_scores(spark, score_rows(pending_rows(relevant, stored), classifier), scored_path, years=years)
 
 
 def run_scoring_stream(

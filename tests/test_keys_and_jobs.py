@@ -23,6 +23,7 @@ from closebell.sources.stages import (
     overwrite_scores,
     read_daily_csv,
     read_raw,
+    read_rejects,
     read_scored,
     write_raw,
 )
@@ -68,7 +69,7 @@ def test_ingest_rerun_keeps_rows_and_keys(spark, workspace):
     run_ingest(spark, feed, workspace)
     again = sorted(r.article_id for r in read_raw(spark, workspace.news_raw).select("article_id").collect())
     assert ids == again
-    rejects = spark.read.parquet(workspace.rejects)
+    rejects = read_rejects(spark, workspace.news_raw)
     assert rejects.count() == audit.rows_skipped
     by_reason = {r.reason: r["count"] for r in rejects.groupBy("reason").count().collect()}
     assert by_reason.get("bad_time", 0) == audit.rows_bad_time
@@ -180,8 +181,8 @@ def test_raw_table_append_adds_to_what_is_stored(spark, workspace):
 def test_audit_counts_what_is_written(spark, workspace, monkeypatch):
     from closebell.plans import ingest
 
-    whole = ingest.ingest_frame
-    monkeypatch.setattr(ingest, "ingest_frame", lambda *a: whole(*a).filter(F.length("text") % 2 == 0))
+    whole = ingest.feed_outcomes
+    monkeypatch.setattr(ingest, "feed_outcomes", lambda *a: whole(*a).filter(F.length("text") % 2 == 0))
     audit = run_ingest(spark, load_feed(spark, data_dir("sf0.001")), workspace)
     assert audit.rows_stored < audit.rows_read - audit.rows_skipped
 
@@ -250,3 +251,49 @@ def test_failed_replacement_leaves_the_tables(spark, workspace):
     assert (read_raw(spark, workspace.news_raw).count(), read_scored(spark, workspace.news_scored).count()) == before
     overwrite_scores(scored.filter("sentiment_score > 0"), workspace.news_scored)
     assert read_scored(spark, workspace.news_scored).filter("sentiment_score <= 0").isEmpty()
+
+
+def test_a_stop_between_the_steps_of_a_switch_keeps_the_table(spark, workspace, monkeypatch):
+    from closebell.sources import stages, versions
+
+    run_ingest(spark, load_feed(spark, data_dir("odd")).limit(100), workspace)
+    path, rows = workspace.news_raw, read_raw(spark, workspace.news_raw)
+    before = rows.count()
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:  # all rows are written, the switch has not begun
+        patch.setattr(stages, "put_in_force", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            write_raw(rows.limit(1), path, "overwrite")
+    assert read_raw(spark, path).count() == before
+    to_path, fs = versions._file_system(spark, path)
+    fs.create(to_path(f"{path}/_versions/_99999999-half")).close()  # the switch's file was begun, not renamed
+    assert read_raw(spark, path).count() == before
+    write_raw(rows.limit(1), path, "overwrite")
+    assert read_raw(spark, path).count() == 1 and rows.count() == before  # an earlier reader keeps its version
+
+
+def test_ingest_evaluates_a_computed_feed_once(spark, workspace):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    feed = load_feed(spark, data_dir("odd"))
+    audit = run_ingest(spark, feed.withColumn("text", counted("text")), workspace)
+    assert seen.value == audit.rows_read == feed.count()
+    assert read_rejects(spark, workspace.news_raw).count() == audit.rows_skipped > 0
+
+
+def test_a_finished_scoring_run_removes_its_pending_copy(spark, workspace):
+    from closebell.sources import versions, workspace as folders
+
+    run_ingest(spark, load_feed(spark, data_dir("odd")), workspace)
+    run_incremental_scoring(spark, workspace)
+    to_path, fs = versions._file_system(spark, workspace.root)
+    left = [s.getPath().getName() for s in fs.listStatus(to_path(f"{folders.shared_root(spark)}/closebell"))]
+    assert not [name for name in left if name.startswith("pending-scores")]

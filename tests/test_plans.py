@@ -5,7 +5,7 @@ from closebell.operators import sessions
 from closebell.operators.relevance import relevant_rows
 from closebell.operators.scoring import LexiconClassifier, model_predictions, pending_rows, score_rows
 from closebell.plans import folder_jobs
-from closebell.sources.stages import RAW_SCHEMA, read_raw
+from closebell.sources.stages import read_raw
 from tests.conftest import data_dir
 
 
@@ -42,7 +42,7 @@ def test_summary_scan_reads_only_needed_columns(spark, workspace):
     from closebell.plans.ingest import run_ingest
 
     run_ingest(spark, folder_jobs.load_feed(spark, data_dir("sf0.001")), workspace)
-    plan = _plan(subset_summary(spark.read.schema(RAW_SCHEMA).parquet(workspace.news_raw)))
+    plan = _plan(subset_summary(read_raw(spark, workspace.news_raw)))
     schema = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "event_time_utc" in schema and "subset" in schema and "text" not in schema
 
