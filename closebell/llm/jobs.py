@@ -11,16 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.llm import embedding_dedup, language, packing, personal_data, sharding, simhash, token_store, vector_search, warc, word_pieces
+from closebell.llm import embedding_dedup, language, packing, personal_data, sharding, simhash, token_store, vector_search, warc, whitening, word_pieces
 from closebell.llm.running_totals import with_running_total
 from closebell.llm.vector_tiles import usable
 from closebell.session import ship_package
-from closebell.sources.workspace import fresh_workspace
+from closebell.sources.workspace import ensure_checkpoint_dir, fresh_workspace
 
 WORD_END_ID = 2
 SEQUENCE_END_ID = 0
 SEQUENCE_TOKENS = 2048
 SHARDS = 8
+WHITENED_COMPONENTS = 32
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -134,3 +135,37 @@ def packed(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest components of all embeddings in steps of 1/64: one row per vector and component.
+
+    Vectors that are null, or hold null, NaN or infinity, take no part. `deviation` is null
+    where it doesn't fit into a long.
+    """
+    ensure_checkpoint_dir(spark)
+    vector = F.col("embedding").cast("array<double>")
+    steps = F.transform(vector, lambda c: F.floor(c * 64) + 1_000_000)
+    rows = read_table(spark, data_dir, "embeddings").filter(usable(vector)).select("vec_id", steps.alias("steps")).checkpoint()
+    model = whitening.fit_whitening(rows, "steps", WHITENED_COMPONENTS)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    whitened = whitening.whiten(rows, "steps", model)
+    error = whitening.identity_error(whitened)
+    n, sums = F.lit(model.rows).cast("long"), F.lit(model.sums.tolist()).cast("array<long>")
+    apart = F.zip_with("steps", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda done, a: F.try_add(done, F.try_multiply(a, a)))
+    explained = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    return (
+        whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.element_at(explained, F.col("place") + 1).alias("explained"),
+            F.lit(error).cast("double").alias("identity_error"),
+        )
+    )
