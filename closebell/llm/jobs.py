@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.llm import embedding_dedup, language, packing, personal_data, sharding, simhash, token_store, vector_search, warc, whitening, word_pieces
+from closebell.llm import alignment, embedding_dedup, language, packing, personal_data, sharding, simhash, token_store, vector_search, warc, whitening, word_pieces
 from closebell.llm.running_totals import with_running_total
 from closebell.llm.vector_tiles import usable
 from closebell.session import ship_package
@@ -169,3 +169,17 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(error).cast("double").alias("identity_error"),
         )
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, with corpus-wide counts of their links."""
+    ensure_checkpoint_dir(spark)
+    docs = read_table(spark, data_dir, "documents")
+    aligned = alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = aligned.select("doc_id", "row", "n_a", "n_b", "n_groups", digest, "pairs", "uses").checkpoint()
+    # two cuttings of a text with so many common cuts overlap this often
+    links = (F.col("n_a") + F.col("n_b") - F.col("n_groups")).alias("n_links")
+    return alignment.with_pair_counts(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", links, "n_best", "count_sum", "groups_sha256"
+    )
