@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.llm import alignment, embedding_dedup, language, packing, personal_data, sharding, simhash, token_store, vector_search, warc, whitening, word_pieces
+from closebell.llm import alignment, embedding_dedup, language, packing, personal_data, repeated_passages, sharding, simhash, token_store, vector_search, warc, whitening, word_pieces
 from closebell.llm.running_totals import with_running_total
 from closebell.llm.vector_tiles import usable
 from closebell.session import ship_package
@@ -183,3 +183,10 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.with_pair_counts(stored).select(
         "doc_id", "n_a", "n_b", "n_groups", links, "n_best", "count_sum", "groups_sha256"
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 20 or more words that occurred before."""
+    ensure_checkpoint_dir(spark)
+    left = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"), window=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
