@@ -44,7 +44,7 @@ def common_cuts(ends_a: Sequence[int], ends_b: Sequence[int]) -> list[tuple[int,
     `ends_a` and `ends_b` ascend and have the same last value.
     """
     cuts = []
-    parts = [(0, len(ends_a), 0, len(ends_b))]
+    parts = [(0, len(ends_a), 0, len(ends_b))] if ends_a else []
     while parts:
         a, a_end, b, b_end = parts.pop()
         if a_end - a > 1 and b_end - b > 1:
