@@ -32,10 +32,10 @@ from closebell.llm.texts import small_batches
 
 ANCHOR_WORDS = 5
 # Words that are worked on at once; cutting a text there changes no result.
-BLOCK_WORDS = 1 << 20
-BLOCK_BYTES = 1 << 22
+BLOCK_WORDS = 1 << 18
+BLOCK_BYTES = 1 << 20
 # An anchor with more segments is common: it has no shard of its own.
-SHARD_SEGMENTS = 10_000
+SHARD_SEGMENTS = 4_000
 # Anchors with this share of all segments are known to every task before the shuffle.
 COMMON_SHARE = 1 / 2000
 
@@ -122,7 +122,7 @@ def segments(docs: DataFrame, window: int, common: list[int]) -> DataFrame:
     skipped = np.array(common, np.int64).view(np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BLOCK_BYTES):
             for found in _segments(batch["text"], batch["key"].to_numpy(), window, skipped):
                 order = np.lexsort([found[name] for name in ("start", "key", "content", "anchor")])
                 anchor, content = found["anchor"][order], found["content"][order]
@@ -198,7 +198,7 @@ def _shard_texts(docs: DataFrame, compared: DataFrame, window: int, shard_segmen
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BLOCK_BYTES):
             rows = []
             for key, text, places in zip(*(batch[c].to_pylist() for c in ("key", "text", "wanted")), strict=True):
                 words = text.encode().split() if places else []
@@ -291,7 +291,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_segments:
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BLOCK_BYTES):
             counts, removed, kept = [], [], []
             for text, places in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
                 words = text.encode().split()
