@@ -29,6 +29,7 @@ from closebell.llm.range_hash import mixed, range_hashes
 from closebell.llm.running_totals import with_running_total
 from closebell.llm.suffix_automaton import SuffixAutomaton
 from closebell.llm.texts import small_batches
+from closebell.sources.workspace import fresh_workspace
 
 ANCHOR_WORDS = 5
 # Words that are worked on at once; cutting a text there changes no result.
@@ -41,6 +42,7 @@ COMMON_SHARE = 1 / 2000
 
 SEGMENT = "anchor long, content long, key long, start int, windows int, known boolean"
 SPAN = "key long, start int, windows int"
+SPAN_COLUMNS = ["key", "start", "windows"]
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
@@ -171,29 +173,29 @@ def common_anchors(found: DataFrame, least: int) -> list[int]:
     return [r["anchor"] for r in counts.filter(F.col("anchor").isNotNull() & (F.col("times") >= least)).collect()]
 
 
-def _compared(found: DataFrame) -> DataFrame:
-    """Segments whose anchor occurs again, with the anchor's `segments`, whether they `differ`, and
-    each one's place (`turn`) among those with equal words."""
+def _compared(found: DataFrame, shard_segments: int) -> DataFrame:
+    """The segments that matter: those `repeated` as a whole, and the first of each kind where an anchor has several.
+
+    An anchor with more than `shard_segments` segments is `common`.
+    """
     anchor = Window.partitionBy("anchor", "known")
     equal = Window.partitionBy("anchor", "known", "content").orderBy("key", "start")
     return (
-        found.withColumn("segments", F.count("key").over(anchor))
+        found.withColumn("common", F.count("key").over(anchor) > shard_segments)
         .withColumn("differ", F.min("content").over(anchor) != F.max("content").over(anchor))
-        .filter("known or segments > 1")
-        .withColumn("turn", F.row_number().over(equal))
+        .withColumn("repeated", F.col("known") | (F.row_number().over(equal) > 1))
+        .filter("repeated or differ")
+        .select("key", "start", "windows", "anchor", "common", "repeated")
     )
 
 
-def _shard_texts(docs: DataFrame, compared: DataFrame, window: int, shard_segments: int) -> DataFrame:
-    """The words of the first segment of each kind where an anchor's segments differ.
+def _shard_texts(docs: DataFrame, compared: DataFrame, window: int) -> DataFrame:
+    """The words of the segments in `compared` that aren't repeated as a whole.
 
     Those of a common anchor come window by window, with two hashes of all the words instead.
     """
-    wanted = (
-        compared.filter("differ and turn = 1 and not known")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "windows", "anchor", (F.col("segments") > shard_segments).alias("common"))).alias("wanted"))
-    )
+    places = F.collect_list(F.struct("start", "windows", "anchor", "common"))
+    wanted = compared.filter("not repeated").groupBy("key").agg(places.alias("wanted"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -219,7 +221,8 @@ def _shard_texts(docs: DataFrame, compared: DataFrame, window: int, shard_segmen
             )
 
     schema = "anchor long, content long, key long, start int, windows int, words binary"
-    return docs.join(wanted, "key", "left").select("key", "text", "wanted").mapInArrow(fetch, schema)
+    # all columns and rows of `docs` go in, so that one shuffle of them serves the last step too
+    return docs.join(wanted, "key", "left").mapInArrow(fetch, schema)
 
 
 def _matched(texts: DataFrame, window: int) -> DataFrame:
@@ -276,19 +279,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_segments:
     n_words, n_removed and `text`, the kept words joined by blanks. A null text has none.
     Rows that share an id are taken in the order of their texts; rows without id come last.
     """
-    keyed = _keyed(docs)
-    common = common_anchors(segments(keyed.select("key", "text"), window, []), shard_segments)
-    compared = _compared(segments(keyed.select("key", "text"), window, common))
-    texts = _shard_texts(keyed, compared, window, shard_segments)
-    single = _compared(texts.filter("words is null").drop("words").withColumn("known", F.lit(False)))
-    spans = (
-        compared.filter("known or turn > 1")
-        .select("key", "start", "windows")
-        .unionByName(single.filter("turn > 1").select("key", "start", "windows"))
-        .unionByName(_matched(texts.filter("words is not null"), window))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    )
+    spark, keyed = docs.sparkSession, _keyed(docs)
+    texts_only = keyed.select("key", "text")
+    common = common_anchors(segments(texts_only, window, []), shard_segments)
+    path = fresh_workspace(spark, "repeated-passages")
+    _compared(segments(texts_only, window, common), shard_segments).write.parquet(path)
+    compared = spark.read.parquet(path)
+    texts = _shard_texts(keyed, compared, window)
+    repeated = compared.filter("repeated").select(SPAN_COLUMNS).unionByName(_matched(texts.filter("words is not null"), window))
+    if not compared.filter("common and not repeated").isEmpty():
+        single = texts.filter("words is null").withColumn("known", F.lit(False))
+        repeated = repeated.unionByName(_compared(single, shard_segments).filter("repeated").select(SPAN_COLUMNS))
+    spans = repeated.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BLOCK_BYTES):
@@ -308,5 +310,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_segments:
                 [batch["doc_id"], *numbers, pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "text"]
             )
 
-    joined = keyed.join(spans, "key", "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string")
+    return keyed.join(spans, "key", "left").mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string")
