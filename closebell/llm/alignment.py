@@ -15,8 +15,9 @@ import json
 import os
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -48,24 +49,27 @@ def common_cuts(ends_a: Sequence[int], ends_b: Sequence[int]) -> list[tuple[int,
     while parts:
         a, a_end, b, b_end = parts.pop()
         if a_end - a > 1 and b_end - b > 1:
-            cut = _cut_near_middle(ends_a, ends_b, a, a_end - 1, b, b_end - 1)
-            if cut is not None:
-                parts += [(cut[0], a_end, cut[1], b_end), (a, cut[0], b, cut[1])]
+            place = (a + a_end - 1) // 2
+            other = bisect_left(ends_b, ends_a[place], b, b_end - 1)
+            if ends_b[other] != ends_a[place]:
+                place, other = _cut_near(place, ends_a, ends_b, a, a_end - 1, b, b_end - 1)
+            if place is not None:
+                parts.append((place + 1, a_end, other + 1, b_end))
+                parts.append((a, place + 1, b, other + 1))
                 continue
         cuts.append((a_end, b_end))
     return cuts
 
 
-def _cut_near_middle(ends_a, ends_b, a: int, a_last: int, b: int, b_last: int) -> tuple[int, int] | None:
-    """The common end next to the middle token of `ends_a[a:a_last]`, as counts of tokens before it."""
-    middle = (a + a_last) // 2
-    for away in range(a_last - a + 1):
-        for place in {middle + away, middle - away}:
+def _cut_near(middle: int, ends_a, ends_b, a: int, a_last: int, b: int, b_last: int) -> tuple[int | None, int | None]:
+    """The common end next to `middle` in `ends_a[a:a_last]` and `ends_b[b:b_last]`."""
+    for away in range(1, a_last - a):
+        for place in (middle - away, middle + away):
             if a <= place < a_last:
                 other = bisect_left(ends_b, ends_a[place], b, b_last)
                 if other < b_last and ends_b[other] == ends_a[place]:
-                    return place + 1, other + 1
-    return None
+                    return place, other
+    return None, None
 
 
 def byte_level_bytes(tokenizer_file: str) -> list[bytes]:
@@ -106,6 +110,8 @@ class AlignedWords:
         self.first.encode_special_tokens = True  # their strings in a text are ordinary text
         self.second = SentencePieceProcessor(model_file=piece_file)
         self.bytes_a, self.bytes_b = byte_level_bytes(byte_level_file), piece_bytes(self.second)
+        self.lengths_a, self.lengths_b = (np.array(list(map(len, x)), np.int64) for x in (self.bytes_a, self.bytes_b))
+        self.names = [list(map(str, range(len(x)))) for x in (self.bytes_a, self.bytes_b)]
         self.max_words = max_words
         self._clear()
 
@@ -115,56 +121,70 @@ class AlignedWords:
         self.sizes = np.empty((0, 4), np.int64)  # tokens of both kinds, groups, first pair
         self.pairs = np.empty(0, np.int64)
 
-    def look_up(self, words: list[str]) -> np.ndarray:
-        """The numbers of `words` in `groups` and `sizes`."""
+    def learn(self, words: Iterable[str]) -> None:
+        """Align those of `words` that aren't known yet, all at once."""
         if len(self.numbers) > self.max_words:
             self._clear()
-        new = list({word for word in words if word not in self.numbers})
-        if new:
-            self._add(new)
-        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-
-    def _add(self, words: list[str]) -> None:
-        ids_a = [e.ids for e in self.first.encode_batch_fast(words, add_special_tokens=False)]
+        new = [word for word in set(words) if word not in self.numbers]
+        if not new:
+            return
+        ids_a = [e.ids for e in self.first.encode_batch_fast(new, add_special_tokens=False)]
         # no piece goes across a line break: the two pieces for the one in front and its blank can go
-        ids_b = [ids[2:] for ids in self.second.encode([f"\n{word}" for word in words], num_threads=1)]
-        right = [
-            b"".join(map(self.bytes_a.__getitem__, a)) == word.encode() == b"".join(map(self.bytes_b.__getitem__, b))
-            for word, a, b in zip(words, ids_a, ids_b, strict=True)
-        ]
-        start, sizes, pairs, held = len(self.groups), [], [], len(self.pairs)
-        for word, a, b, usable in zip(words, ids_a, ids_b, right, strict=True):
-            self.numbers[word] = start + len(sizes)
-            if not usable:
+        ids_b = [ids[2:] for ids in self.second.encode([f"\n{word}" for word in new], num_threads=1)]
+        text_a = b"".join(map(self.bytes_a.__getitem__, chain.from_iterable(ids_a)))
+        text_b = b"".join(map(self.bytes_b.__getitem__, chain.from_iterable(ids_b)))
+        if not text_a == text_b == "".join(new).encode():
+            new, ids_a, ids_b = self._unchanged(new, ids_a, ids_b)
+        self._add(new, ids_a, ids_b)
+
+    def _unchanged(self, words: list[str], ids_a: list[list[int]], ids_b: list[list[int]]) -> tuple[tuple, tuple, tuple]:
+        """Leave out the words of which a tokenizer changes the bytes, and note them without groups."""
+        kept = []
+        for word, a, b in zip(words, ids_a, ids_b, strict=True):
+            if b"".join(map(self.bytes_a.__getitem__, a)) == word.encode() == b"".join(map(self.bytes_b.__getitem__, b)):
+                kept.append((word, a, b))
+            else:
+                self.numbers[word] = len(self.groups)
                 self.groups.append(None)
-                sizes.append((0, 0, 0, held + len(pairs)))
-                continue
-            ends_a = list(accumulate(len(self.bytes_a[i]) for i in a))
-            ends_b = list(accumulate(len(self.bytes_b[i]) for i in b))
-            cuts = common_cuts(ends_a, ends_b)
-            sizes.append((len(a), len(b), len(cuts), held + len(pairs)))
-            found, i, j = [], 0, 0
-            for i_end, j_end in cuts:
-                found.append(f"{','.join(map(str, a[i:i_end]))}|{','.join(map(str, b[j:j_end]))}")
-                # inside a group no ends coincide, so each step leaves exactly one token behind
-                while i < i_end and j < j_end:
-                    pairs.append(a[i] << PAIR_BITS | b[j])
-                    if i_end - i == 1 and j_end - j == 1:
-                        break
-                    if ends_a[i] < ends_b[j]:
-                        i += 1
-                    else:
-                        j += 1
-                i, j = i_end, j_end
-            self.groups.append(";".join(found))
-        self.sizes = np.vstack([self.sizes, np.array(sizes, np.int64)])
-        self.pairs = np.append(self.pairs, np.array(pairs, np.int64))
-
-    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
-        """Tokens of both kinds, groups, their text, and the distinct pairs with their uses, of a blank and `text`."""
+                self.sizes = np.vstack([self.sizes, [[0, 0, 0, len(self.pairs)]]])
+        return tuple(zip(*kept, strict=True)) if kept else ((), (), ())
+
+    def _add(self, words: Sequence[str], ids_a: Sequence[list[int]], ids_b: Sequence[list[int]]) -> None:
+        flat_a, flat_b = list(chain.from_iterable(ids_a)), list(chain.from_iterable(ids_b))
+        ends_a, ends_b = np.cumsum(self.lengths_a[flat_a]), np.cumsum(self.lengths_b[flat_b])
+        cuts = common_cuts(ends_a.tolist(), ends_b.tolist())
+        names_a, names_b, groups, i, j = self.names[0], self.names[1], [], 0, 0
+        texts_a, texts_b = [names_a[x] for x in flat_a], [names_b[x] for x in flat_b]
+        for i_end, j_end in cuts:
+            groups.append(f"{','.join(texts_a[i:i_end])}|{','.join(texts_b[j:j_end])}")
+            i, j = i_end, j_end
+        tokens_a, tokens_b = (np.fromiter(map(len, ids), np.int64, len(words)) for ids in (ids_a, ids_b))
+        last = np.searchsorted(np.array([i for i, _ in cuts], np.int64), np.cumsum(tokens_a)) + 1
+        of_word = np.diff(last, prepend=0)
+        start = len(self.groups)
+        self.numbers.update(zip(words, range(start, start + len(words)), strict=True))
+        self.groups += [";".join(groups[end - n : end]) for end, n in zip(last.tolist(), of_word.tolist(), strict=True)]
+        # between two neighbouring ends of any kind lies one pair of overlapping tokens
+        every = np.union1d(ends_a, ends_b)
+        pairs = np.array(flat_a, np.int64)[np.searchsorted(ends_a, every)] << PAIR_BITS
+        pairs |= np.array(flat_b, np.int64)[np.searchsorted(ends_b, every)]
+        overlaps = tokens_a + tokens_b - of_word
+        first = len(self.pairs) + np.cumsum(overlaps) - overlaps
+        self.sizes = np.vstack([self.sizes, np.column_stack([tokens_a, tokens_b, of_word, first])])
+        self.pairs = np.append(self.pairs, pairs)
+
+    def align(self, text: str | None, words: list[str] | None = None) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
+        """Tokens of both kinds, groups, their text, and the distinct pairs with their uses, of a blank and `text`.
+
+        `words` are those of the text, where the caller has them.
+        """
         totals, groups, pairs, uses = np.zeros(3, np.int64), [], [], []
-        for words in _some_words(f" {text}") if text else ():
-            numbers = self.look_up(words)
+        for some in [words] if words else _some_words(f" {text}") if text else ():
+            try:
+                numbers = np.array(itemgetter(*some, some[0])(self.numbers)[:-1])
+            except KeyError:
+                self.learn(some)
+                numbers = np.array(itemgetter(*some, some[0])(self.numbers)[:-1])
             texts = list(map(self.groups.__getitem__, numbers.tolist()))
             if None in texts:
                 return 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
@@ -215,7 +235,10 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, row = aligned_words(byte_level_file, piece_file), TaskContext.get().partitionId() << 36
         for batch in small_batches(batches, "text"):
-            found = [words.align(text) for text in batch["text"].to_pylist()]
+            texts = batch["text"].to_pylist()
+            split = [WORD.findall(f" {t}") if t and len(t) < 8 * WORDS_AT_ONCE else None for t in texts]
+            words.learn(chain.from_iterable(filter(None, split)))
+            found = [words.align(text, parts) for text, parts in zip(texts, split, strict=True)]
             n_a, n_b, n_groups, groups, pairs, uses = zip(*found, strict=True)
             ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
