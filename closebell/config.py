@@ -74,3 +74,23 @@ LEXICON_NEGATIVE = ("losses", "plunge", "slump")
 
 # Closures that no weekday or holiday rule predicts (storms, national mourning).
 NYSE_UNSCHEDULED_CLOSURES = ("2012-10-29", "2012-10-30", "2018-12-05", "2025-01-09")
+
+# The same lists with the words' other forms, for rescoring.
+LONG_LEXICON_POSITIVE = ("gains", "gained", "surge", "surged", "beat", "beats")
+LONG_LEXICON_NEGATIVE = ("losses", "plunge", "plunged", "slump", "slumped")
+
+# Last date whose sessions count in the source statistics of live features: the
+# date up to which the trading agent was trained.
+FREEZE_DATE = "2022-12-31"
+
+# Last event year whose labels the fast scorer learns from.
+TRAINING_THROUGH_YEAR = 2022
+
+# Sessions in a trailing week and month.
+TRAILING_SESSIONS = (5, 21)
+
+# Without an article for this long, a source's burst of news is over.
+BURST_GAP = "6 hours"
+
+# When the exchange opens, local time.
+REGULAR_OPEN = "09:30"

@@ -8,7 +8,7 @@ rows by source alone without map-side partial aggregation: statistics are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.config import STUDY_END, STUDY_START
@@ -64,6 +64,13 @@ def _z(score, mean, std):
     return F.coalesce(z, F.lit(0.0))
 
 
+def with_zscore(
+    scored: DataFrame, mean_col: str, std_col: str, score_col: str = "sentiment_score", out_col: str = "sent_z"
+) -> DataFrame:
+    """Add the z-score against statistics that the rows carry; 0.0 where these are missing or the std is 0."""
+    return scored.withColumn(out_col, _z(F.col(score_col), F.col(mean_col), F.col(std_col)))
+
+
 def source_zscore(
     scored: DataFrame,
     source_col: str = "source",
@@ -124,15 +131,19 @@ def point_in_time_zscore(
     return joined.withColumn(out_col, _z(F.col(score_col), F.col("_m"), F.col("_sd"))).drop("_m", "_sd")
 
 
-def session_features(z: DataFrame, z_col: str = "sent_z", session_col: str = "session") -> DataFrame:
-    """One row per session with articles: count, mean, sample std (0.0 for a
-    single article) and sum of the z-scores."""
-    return z.groupBy(session_col).agg(
+def session_statistics(z_col: str) -> list[Column]:
+    """Count, mean, sample std (0.0 for a single article) and sum of the z-scores of a group."""
+    return [
         F.count(F.lit(1)).alias("news_count"),
         F.avg(z_col).alias("sent_mean"),
         F.coalesce(F.stddev_samp(z_col), F.lit(0.0)).alias("sent_std"),
         F.sum(z_col).alias("sent_sum"),
-    ).withColumnRenamed(session_col, "session")
+    ]
+
+
+def session_features(z: DataFrame, z_col: str = "sent_z", session_col: str = "session") -> DataFrame:
+    """One row per session with articles and the statistics of their z-scores."""
+    return z.groupBy(session_col).agg(*session_statistics(z_col)).withColumnRenamed(session_col, "session")
 
 
 def trim_sessions(daily: DataFrame, start: str = STUDY_START, end: str = STUDY_END) -> DataFrame:

@@ -1,10 +1,10 @@
 """Scoring: which rows still need a score, and the classifier that gives it.
 
-Two classifier paths share one output shape (``sentiment_label``,
-``confidence``):
+All classifiers share one output shape (``sentiment_label``, ``confidence``):
 
-* `lexicon_predictions` - the built-in lexicon classifier as a JVM expression,
+* `Lexicon` - the built-in lexicon classifier as a JVM expression,
   used by default and in tests; it checks the jobs, not a model's accuracy.
+* `closebell.operators.fast_scorer` - a classifier trained on scored articles.
 * `model_predictions` - any Python text classifier, run through an Arrow
   pandas UDF. Only the text crosses into Python; the model is built once per
   Python worker from a picklable factory and fed slices of `batch_size` texts.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
 import pandas as pd
@@ -31,6 +32,31 @@ class TextClassifier(Protocol):
     def __call__(self, texts: Sequence[str]) -> list[tuple[str, float]]: ...
 
 
+class FrameClassifier(Protocol):
+    """A classifier that Spark runs itself, without a Python model."""
+
+    def add_predictions(self, df: DataFrame, text_col: str) -> DataFrame:
+        """`df` with ``sentiment_label`` and ``confidence``."""
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The built-in lexicon classifier with word lists of its own."""
+
+    positive: tuple[str, ...] = LEXICON_POSITIVE
+    negative: tuple[str, ...] = LEXICON_NEGATIVE
+
+    def add_predictions(self, df: DataFrame, text_col: str = "text") -> DataFrame:
+        pred = lexicon_prediction(F.col(text_col), self.positive, self.negative)
+        labelled = df.withColumn("_pred", pred)
+        return labelled.withColumns({"sentiment_label": F.col("_pred.label"), "confidence": F.col("_pred.score")}).drop("_pred")
+
+
+# What the scoring jobs accept: a factory of a Python model, a classifier that Spark
+# runs, or None for the lexicon with its default words.
+AnyClassifier = Callable[[], TextClassifier] | FrameClassifier | None
+
+
 class LexiconClassifier:
     """Python twin of the lexicon expression, for the model path and for tests."""
 
@@ -86,10 +112,7 @@ def _worker_model(key: str, factory: Callable[[], TextClassifier]) -> TextClassi
 
 def lexicon_predictions(df: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``sentiment_label`` and ``confidence`` from the lexicon expression."""
-    pred = lexicon_prediction(F.col(text_col))
-    return df.withColumn("_pred", pred).withColumn("sentiment_label", F.col("_pred.label")).withColumn(
-        "confidence", F.col("_pred.score")
-    ).drop("_pred")
+    return Lexicon().add_predictions(df, text_col)
 
 
 def model_udf(factory: Callable[[], TextClassifier], batch_size: int = 32) -> Callable[[Column], Column]:
@@ -126,15 +149,14 @@ def model_predictions(
 
 
 def predictions(
-    df: DataFrame,
-    factory: Callable[[], TextClassifier] | None = None,
-    text_col: str = "text",
-    batch_size: int = 32,
+    df: DataFrame, classifier: AnyClassifier = None, text_col: str = "text", batch_size: int = 32
 ) -> DataFrame:
-    """Lexicon expression when no factory is given, else the model path."""
-    if factory is None:
-        return lexicon_predictions(df, text_col)
-    return model_predictions(df, factory, text_col, batch_size)
+    """Add ``sentiment_label`` and ``confidence`` from any kind of classifier."""
+    if classifier is None:
+        classifier = Lexicon()
+    if hasattr(classifier, "add_predictions"):
+        return classifier.add_predictions(df, text_col)
+    return model_predictions(df, classifier, text_col, batch_size)
 
 
 def with_signed_score(df: DataFrame) -> DataFrame:
@@ -147,14 +169,13 @@ def pending_rows(relevant: DataFrame, scored: DataFrame) -> DataFrame:
     return relevant.join(scored.select("article_id"), "article_id", "left_anti")
 
 
+SCORE_COLUMNS = ("article_id", "event_time_utc", "source", "subset", "sentiment_label", "sentiment_score")
+
+
 def score_rows(
-    pending: DataFrame,
-    factory: Callable[[], TextClassifier] | None = None,
-    batch_size: int = 32,
+    pending: DataFrame, classifier: AnyClassifier = None, batch_size: int = 32, keep: Sequence[str] = ()
 ) -> DataFrame:
     """news_scored rows for pending raw rows: keys and metadata copied, the
-    classifier's label verbatim and the signed score."""
-    scored = with_signed_score(predictions(pending, factory, "text", batch_size))
-    return scored.select(
-        "article_id", "event_time_utc", "source", "subset", "sentiment_label", "sentiment_score"
-    )
+    classifier's label verbatim and the signed score, then the columns in `keep`."""
+    scored = with_signed_score(predictions(pending, classifier, "text", batch_size))
+    return scored.select(*SCORE_COLUMNS, *keep)

@@ -14,13 +14,13 @@ Run it::
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.config import STUDY_END, STUDY_START
-from closebell.operators.scoring import TextClassifier
+from closebell.operators.scoring import AnyClassifier
 from closebell.plans.daily import ZSCORE_FULL, run_daily
 from closebell.plans.ingest import IngestAudit
 from closebell.plans.refresh import run_full_refresh
@@ -39,7 +39,7 @@ def run_end_to_end(
     feed: DataFrame,
     calendar: DataFrame,
     layout: StageLayout,
-    classifier: Callable[[], TextClassifier] | None = None,
+    classifier: AnyClassifier = None,
     start: str = STUDY_START,
     end: str = STUDY_END,
     zscore: str = ZSCORE_FULL,

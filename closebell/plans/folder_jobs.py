@@ -11,14 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.config import CALENDAR_END, CALENDAR_START, STUDY_END, STUDY_START
+from closebell.config import (
+    CALENDAR_END,
+    CALENDAR_START,
+    LONG_LEXICON_NEGATIVE,
+    LONG_LEXICON_POSITIVE,
+    STUDY_END,
+    STUDY_START,
+    TRAINING_THROUGH_YEAR,
+)
 from closebell.functions.timestamps import wall_clock_as_utc
-from closebell.operators import clean, features, relevance, reports, scoring, sessions
+from closebell.operators import clean, features, relevance, reports, scoring, sessions, windows
+from closebell.operators.fast_scorer import load_scorer, save_scorer, train_fast_scorer as fit_scorer
+from closebell.operators.restatement import restated_sessions
+from closebell.operators.tickers import mentioned_tickers, ticker_features
 from closebell.plans import coverage as coverage_plan
 from closebell.plans import daily as daily_plan
+from closebell.plans.corrections import apply_delivery, read_archive, start_archive
 from closebell.plans.end_to_end import daily_result, run_end_to_end
 from closebell.plans.ingest import audit_frame, ingest_frame, run_ingest
+from closebell.plans.quantiles import read_source_quantiles, update_source_sketches
 from closebell.plans.refresh import run_full_refresh
+from closebell.plans.rescore import run_rescore
 from closebell.plans.score import run_incremental_scoring
 from closebell.sources.closures import nyse_rule_closures, read_market_closures
 from closebell.sources.feed import FEED_COLUMNS, feed_row_count as count_feed_rows, read_feed
@@ -48,6 +62,10 @@ def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, feed_path(data_dir))
 
 
+def load_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_feed(spark, f"{data_dir.rstrip('/')}/feed_delivery.parquet")
+
+
 def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     closures = read_market_closures(spark, closures_path(data_dir))
     return sessions.trading_calendar(spark, closures, start=CALENDAR_START, end=CALENDAR_END)
@@ -403,6 +421,84 @@ def events_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_plan.daily_features(scored, calendar)
 
 
+def trailing_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session's sentiment together with that of the trailing week and month."""
+    z = features.point_in_time_zscore(scored_with_sessions(spark, data_dir))
+    return windows.trailing_session_features(z, load_calendar(spark, data_dir))
+
+
+def closure_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The news that came while the exchange was closed before each session."""
+    z = features.source_zscore(scored_with_sessions(spark, data_dir))
+    return windows.closure_news(z, load_calendar(spark, data_dir))
+
+
+def ticker_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily features per ticker that articles mention."""
+    ensure_checkpoint_dir(spark)
+    mentions = relevant_raw(spark, data_dir).withColumn("tickers", mentioned_tickers(F.col("text")))
+    scored = scoring.score_rows(mentions, keep=["tickers"]).checkpoint()
+    placed = sessions.assign_sessions(scored, load_calendar(spark, data_dir))
+    return ticker_features(features.source_zscore(placed))
+
+
+def late_news_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the later delivery changes in the daily features, and why."""
+    ensure_checkpoint_dir(spark)
+    parts = [lexicon_scored(spark, data_dir).withColumn("is_late", F.lit(False))]
+    late = relevance.relevant_rows(ingest_frame(load_delivery(spark, data_dir)))
+    parts.append(scoring.score_rows(late).withColumn("is_late", F.lit(True)))
+    placed = sessions.assign_sessions(parts[0].unionByName(parts[1]), load_calendar(spark, data_dir)).checkpoint()
+    return restated_sessions(placed)
+
+
+def robust_source_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of each source's scores, from the archive's sketches and then the delivery's."""
+    layout = _fresh_layout(spark, "quantiles")
+    update_source_sketches(spark, lexicon_scored(spark, data_dir), "news_feed", layout)
+    delivered = scoring.score_rows(relevance.relevant_rows(ingest_frame(load_delivery(spark, data_dir))))
+    update_source_sketches(spark, delivered, "feed_delivery", layout)
+    return read_source_quantiles(spark, layout)
+
+
+# Corrections and new classifiers ------------------------------------------------
+
+
+def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive, ingest and score the feed, then apply the later delivery; returns the merged feed."""
+    layout = _scored_stages(spark, data_dir, "corrections")
+    start_archive(spark, load_feed(spark, data_dir), layout)
+    apply_delivery(spark, load_delivery(spark, data_dir), "feed_delivery", layout)
+    return read_archive(spark, layout)
+
+
+def rescore_with_new_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the feed, then replace all scores by those of a lexicon with longer word lists."""
+    layout = _scored_stages(spark, data_dir, "rescore")
+    longer = scoring.Lexicon(LONG_LEXICON_POSITIVE, LONG_LEXICON_NEGATIVE)
+    run_rescore(spark, layout, longer, "long lexicon")
+    return read_scored(spark, layout.news_scored)
+
+
+def train_fast_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a classifier on the labels of earlier years, store it, and predict the later articles'."""
+    ensure_checkpoint_dir(spark)
+    layout = _fresh_layout(spark, "fast-scorer")
+    labelled = scoring.lexicon_predictions(relevant_raw(spark, data_dir)).select(
+        "article_id", "event_time_utc", "event_year", "text", "sentiment_label"
+    ).checkpoint()
+    save_scorer(spark, fit_scorer(labelled.filter(F.col("event_year") <= TRAINING_THROUGH_YEAR)), layout.fast_scorer)
+    later = labelled.filter(F.col("event_year") > TRAINING_THROUGH_YEAR).withColumnRenamed("sentiment_label", "known_label")
+    predicted = load_scorer(spark, layout.fast_scorer).add_predictions(later)
+    return predicted.select(
+        "article_id",
+        "event_time_utc",
+        F.col("known_label").alias("sentiment_label"),
+        F.col("sentiment_label").alias("predicted_label"),
+        "confidence",
+    )
+
+
 # Coverage ----------------------------------------------------------------------
 
 

@@ -16,7 +16,7 @@ Run it on its own::
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from closebell.config import FILTERED_SUBSETS, MARKET_KEYWORDS
 from closebell.operators.relevance import relevant_rows
 from closebell.operators.reports import relevance_report, scoring_backlog
-from closebell.operators.scoring import TextClassifier, pending_rows, score_rows
+from closebell.operators.scoring import AnyClassifier, pending_rows, score_rows
 from closebell.sources.stages import SCORED_STORED_SCHEMA, StageLayout, append_scores, read_raw, read_scored, read_table
 from closebell.sources.workspace import scratch_folder
 
@@ -83,21 +83,24 @@ def store_pending(pending: DataFrame, path: str, year_rows: dict[int, int], slic
 def run_incremental_scoring(
     spark: SparkSession,
     layout: StageLayout,
-    classifier: Callable[[], TextClassifier] | None = None,
+    classifier: AnyClassifier = None,
     keywords: tuple[str, ...] = MARKET_KEYWORDS,
     filtered_subsets: tuple[str, ...] = FILTERED_SUBSETS,
     through_year: int | None = None,
     slice_rows: int = 1_000_000,
     batch_size: int = 32,
+    scored_path: str | None = None,
 ) -> ScoringRun:
-    """Score every pending row, one slice at a time, appending to news_scored.
+    """Score every pending row, one slice at a time, appending to news_scored
+    (or to the table at `scored_path`).
 
-    `classifier` is a picklable factory of a `TextClassifier`; ``None`` uses
-    the built-in lexicon expression. `through_year` stops after that event
+    `classifier` is a picklable factory of a `TextClassifier`, or a classifier that
+    Spark runs itself; ``None`` uses the built-in lexicon expression. `through_year` stops after that event
     year (a bounded backfill). Slices hold about `slice_rows` pending rows and
     each is committed on its own, bounding the work a stop can lose. The pending
     rows are found once and stored by slice, so that a slice reads its own rows alone.
     """
+    scored_path = scored_path or layout.news_scored
     raw = read_raw(spark, layout.news_raw).filter(F.col("event_year").isNotNull())
     if through_year is not None:
         raw = raw.filter(F.col("event_year") <= through_year)
@@ -105,7 +108,7 @@ def run_incremental_scoring(
     year_rows = {r["event_year"]: r["count"] for r in raw.groupBy("event_year").count().collect()}
     if not year_rows:
         return ScoringRun(0, 0)
-    scored = read_table(spark, layout.news_scored, SCORED_STORED_SCHEMA)
+    scored = read_table(spark, scored_path, SCORED_STORED_SCHEMA)
     pending = pending_rows(relevant_rows(raw, keywords, filtered_subsets), scored)
     appended = 0
     with scratch_folder(spark, "pending-scores") as folder:
@@ -115,7 +118,7 @@ def run_incremental_scoring(
         for parts in slices:
             todo = stored.filter(F.col("part").between(parts[0], parts[-1]))
             years = sorted({part // YEAR_PARTS for part in parts})
-            appended += append_scores(spark, score_rows(todo, classifier, batch_size), layout.news_scored, years=years)
+            appended += append_scores(spark, score_rows(todo, classifier, batch_size), scored_path, years=years)
     return ScoringRun(len(slices), appended)
 
 

@@ -39,6 +39,9 @@ OUTCOME = "outcome"
 STORED = "stored"
 RAW_STORED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(OUTCOME, T.StringType(), True)])
 
+# The feed as delivered, with what the last delivery did to each row.
+ARCHIVE_SCHEMA = "date string, text string, extra_fields string, status string"
+
 SCORED_SCHEMA = T.StructType(
     [
         T.StructField("article_id", T.StringType(), True),
@@ -108,6 +111,26 @@ class StageLayout:
     def scored_stream(self) -> str:
         return f"{self.root}/news_scored_stream"
 
+    @property
+    def frozen_stats(self) -> str:
+        return f"{self.root}/frozen_source_stats"
+
+    @property
+    def live_sessions(self) -> str:
+        return f"{self.root}/live_sessions"
+
+    @property
+    def news_bursts(self) -> str:
+        return f"{self.root}/news_bursts"
+
+    @property
+    def source_sketches(self) -> str:
+        return f"{self.root}/source_sketches"
+
+    @property
+    def fast_scorer(self) -> str:
+        return f"{self.root}/fast_scorer"
+
     @property
     def checkpoints(self) -> str:
         return f"{self.root}/_checkpoints"
@@ -122,7 +145,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return current_version(spark, path) is not None
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a versioned stage with its declared schema; an absent stage reads as empty."""
     version = current_version(spark, path)
     if version is None:

@@ -10,15 +10,13 @@ every z-score of its source, so the daily table is rebuilt in batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.config import FILTERED_SUBSETS, MARKET_KEYWORDS
 from closebell.operators.relevance import relevant_rows
-from closebell.operators.scoring import TextClassifier, pending_rows, score_rows
+from closebell.operators.scoring import AnyClassifier, pending_rows, score_rows
 from closebell.sources.stages import (
     RAW_SCHEMA,
     SCORED_STORED_SCHEMA,
@@ -32,7 +30,7 @@ from closebell.sources.stages import (
 def score_micro_batch(
     batch: DataFrame,
     scored_path: str,
-    classifier: Callable[[], TextClassifier] | None = None,
+    classifier: AnyClassifier = None,
     keywords: tuple[str, ...] = MARKET_KEYWORDS,
     filtered_subsets: tuple[str, ...] = FILTERED_SUBSETS,
 ) -> int:
@@ -49,7 +47,7 @@ def score_micro_batch(
 def run_scoring_stream(
     spark: SparkSession,
     layout: StageLayout,
-    classifier: Callable[[], TextClassifier] | None = None,
+    classifier: AnyClassifier = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Score everything the ingest stream has committed, then stop."""
