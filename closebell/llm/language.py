@@ -58,20 +58,24 @@ SCRIPTS = {
 
 
 @functools.cache
-def _characters() -> tuple[np.ndarray, np.ndarray]:
-    """Per code point: its lower-case form, or a blank if it is no letter or mark; and its script."""
+def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per code point: its lower-case form, or a blank if it is no letter or mark; its script; whether it is a letter."""
     plain = 0x20000
     lower = np.full(0x110000, 32, np.uint32)
+    letter = np.zeros(0x110000, bool)
     for code in range(plain):
-        if unicodedata.category(chr(code))[0] in "LM":
+        kind = unicodedata.category(chr(code))[0]
+        letter[code] = kind == "L"
+        if kind in "LM":
             small = chr(code).lower()
             lower[code] = ord(small) if len(small) == 1 else code
     lower[plain:0x40000] = np.arange(plain, 0x40000)
+    letter[plain:0x40000] = True
     script = np.zeros(0x110000, np.uint8)
     for number, ranges in enumerate(SCRIPTS.values(), 1):
         for first, last in ranges:
             script[first : last + 1] = number
-    return lower, script
+    return lower, script, letter
 
 
 @dataclass
@@ -85,13 +89,16 @@ class Words:
 
 
 def words_of(text: str) -> Words:
-    """Runs of letters and marks. The trigram at a place holds it and the two before, blanks at the word's edges."""
-    lower, script = _characters()
+    """Runs of letters and marks with a letter in them. The trigram at a place holds it and the two before, blanks at the word's edges."""
+    lower, script, is_letter = _characters()
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     small = np.concatenate([lower[codes], np.full(1, 32, np.uint32)])
     letter = small != 32
     edges = np.flatnonzero(np.diff(letter, prepend=False))
     start, end = edges[0::2], edges[1::2]
+    letters = np.concatenate([[0], np.cumsum(is_letter[codes])])
+    spoken = letters[end] > letters[start]  # an emoji can leave a mark behind
+    start, end = start[spoken], end[spoken]
     before = np.concatenate([np.full(1, 32, np.uint32), small[:-1]])
     earlier = np.concatenate([np.full(1, 32, np.uint32), before[:-1]])
     earlier[before == 32] = 32
@@ -121,16 +128,17 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from `labelled` (doc_id, text, lang); rows with a null in text or lang are left out.
+    """Learn from `labelled` (text, lang); rows with a null in text or lang are left out.
 
-    Of each language about `sample_per_language` rows are used, or all if it has
-    fewer; a hash picks them, evenly over the table. Trigrams are counted by Spark;
+    Of each language about `sample_per_language` different texts are used, or all if it
+    has fewer rows; a hash of the text picks them. Trigrams are counted by Spark;
     the driver gets the counts per hash bucket.
     """
-    known = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
+    known = labelled.select("text", "lang").filter("text is not null and lang is not null")
     # one row per language, as the model has
     counts = known.groupBy("lang").agg(F.count("*").alias("rows"))
-    sample = known.join(F.broadcast(counts), "lang").filter(F.pmod(F.xxhash64("doc_id", "text"), "rows") < sample_per_language)
+    picked = known.join(F.broadcast(counts), "lang").filter(F.pmod(F.xxhash64("text"), "rows") < sample_per_language)
+    sample = picked.dropDuplicates(["text", "lang"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -173,8 +181,8 @@ def best_paths(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.nda
     order = np.argsort(-counts, kind="stable")
     first = (np.cumsum(counts) - counts)[order]
     running = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), side="left")
-    came_from = np.empty(scores.shape, np.int8)
-    stay = np.arange(scores.shape[1], dtype=np.int8)
+    came_from = np.empty(scores.shape, np.int32)
+    stay = np.arange(scores.shape[1], dtype=np.int32)
     total = np.zeros((len(counts), scores.shape[1]))
     for step, active in enumerate(running.tolist()):
         now = total[:active]

@@ -24,7 +24,7 @@ RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2
 class TextEncoder:
     """Encodes texts into little-endian unsigned 32-bit token ids.
 
-    Special tokens written in a text are ordinary text. `max_words` bounds the
+    A special token written in a text gives its own id, as the library does by default. `max_words` bounds the
     cache; when it is full, only the words of the current texts stay.
     """
 
@@ -34,7 +34,6 @@ class TextEncoder:
         # Tasks already fill all cores; the library's own threads would mostly wait for each other.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
         alone, spaced = self._library(["a", " a\n a "])

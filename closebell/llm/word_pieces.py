@@ -27,7 +27,7 @@ PART = f"{SPACE}*[{LATIN}]+|{SPACE}*[^{SPACE}{LATIN}]+|{SPACE}+"
 # Symbols whose boundaries fit into a 64-bit mask; the library encodes words with longer parts.
 LONGEST_PART = 62
 # Text per bucket: larger buckets repeat fewer words, smaller ones need less memory.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 8 << 20
 
 
 @functools.cache
