@@ -9,7 +9,7 @@ Layout:
   relevance, scoring, sessions, features, reports).
 * ``closebell.sources`` - the feed, the closure calendar and the stored stages
   (``news_raw``, ``news_scored``, the daily CSV, quarantine and coverage tables).
-* ``closebell.plans`` - the runnable jobs: ingest, scoring, daily features,
+* ``closebell.plans`` - the runnable jobs: ingest, corrections, scoring, daily features,
   coverage, full refresh and the end-to-end run.
 * ``closebell.streaming`` - resumable file-stream ingest and micro-batch scoring.
 """
