@@ -11,11 +11,9 @@ from __future__ import annotations
 import functools
 import re
 from array import array
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ PART = f"{SPACE}*[{LATIN}]+|{SPACE}*[^{SPACE}{LATIN}]+|{SPACE}+"
 # Symbols whose boundaries fit into a 64-bit mask; the library encodes words with longer parts.
 LONGEST_PART = 62
 # Text per bucket: larger buckets repeat fewer words, smaller ones need less memory.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 
 @functools.cache
@@ -176,46 +174,24 @@ def encode_pieces(docs: DataFrame, model_file: str, bucket_bytes: int = BUCKET_B
 
 
 @functools.cache
-def piece_bytes(model_file: str) -> pa.Array:
-    """What each id adds to a text, in UTF-8; null for ids whose effect depends on more than themselves."""
+def piece_texts(model_file: str) -> str:
+    """What each id adds to a text: its bytes in hexadecimal, joined by commas. Control ids add nothing."""
     model = _model(model_file)
 
-    def added(number: int) -> bytes | None:
+    def added(number: int) -> str:
+        piece = model.id_to_piece(number)
         if model.is_byte(number):
-            byte = bytes([int(model.id_to_piece(number)[1:-1], 16)])
-            return None if byte == b" " else byte
-        if model.is_control(number) or model.is_unknown(number):
-            return None
-        return model.id_to_piece(number).replace(SPACE, " ").encode()
-
-    return pa.array(map(added, range(model.get_piece_size())), pa.binary())
-
-
-def decode_lists(ids: pa.ListArray, model_file: str) -> pa.Array:
-    """The text of each list of ids. Those that aren't plain pieces in valid UTF-8 are left to the library."""
-    pieces = pa.ListArray.from_arrays(ids.offsets, piece_bytes(model_file).take(ids.values))
-    joined = pc.binary_join(pieces, b"")
-    # the first blank is the one that encoding put there
-    texts = pc.if_else(pc.starts_with(joined, b" "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
-    try:
-        texts = texts.cast(pa.string())
-    except pa.ArrowInvalid:
-        texts = pa.nulls(len(ids), pa.string())
-    open_rows = pc.and_(texts.is_null(), ids.is_valid())
-    if pc.any(open_rows).as_py():
-        decode = _model(model_file).decode
-        by_library = [decode(x.as_py()) if left else None for x, left in zip(ids, open_rows.to_pylist(), strict=True)]
-        texts = pc.coalesce(texts, pa.array(by_library, pa.string()))
-    return pc.if_else(ids.is_valid(), texts, None)
+            return piece[3:-1]  # <0xHH>
+        return "" if model.is_control(number) else piece.replace(SPACE, " ").encode().hex()
 
+    return ",".join(map(added, range(model.get_piece_size())))
 
-def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """The texts of `encoded` (doc_id, ids): doc_id, ids and text. No ids give an empty text, null gives null."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = batch.slice(start, 500)
-                yield pa.RecordBatch.from_arrays([*rows.columns, decode_lists(rows["ids"], model_file)], ["doc_id", "ids", "text"])
+def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
+    """Add `text` to the rows of `encoded` (doc_id, ids), for ids as `encode_pieces` gives them.
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    No ids give an empty text, null gives null. The blank that encoding put first is taken off.
+    """
+    pieces = F.split(F.lit(piece_texts(model_file)), ",")
+    joined = F.array_join(F.transform("ids", lambda i: F.get(pieces, i)), "")
+    return encoded.select("doc_id", "ids", F.unhex(F.substring(joined, 3, 2**31 - 1)).cast("string").alias("text"))
