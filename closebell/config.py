@@ -92,5 +92,16 @@ TRAILING_SESSIONS = (5, 21)
 # Without an article for this long, a source's burst of news is over.
 BURST_GAP = "6 hours"
 
+# Sessions in one observation of the trading agent.
+OBSERVED_SESSIONS = 20
+
+# Terms listed per session.
+SESSION_TOPICS = 5
+
+# A delivery is suspect if a fault's share of a dataset's rows rises by more than
+# this; datasets with fewer delivered rows are not judged.
+SUSPECT_SHARE = 0.1
+SUSPECT_LEAST_ROWS = 30
+
 # When the exchange opens, local time.
 REGULAR_OPEN = "09:30"

@@ -54,11 +54,14 @@ def event_time_utc(date_col: str = "date") -> Column:
     return bind(_field("date_trading"), resolve)
 
 
+def publisher_name(keys: tuple[str, ...]) -> Column:
+    """First non-blank string among the metadata keys, trimmed, or null. Case and inner spacing are kept."""
+    return F.coalesce(*[blank_to_null(json_string(_field(k))) for k in keys])
+
+
 def source_name() -> Column:
-    """First non-blank string among the publisher keys, trimmed; else the
-    dataset; else 'unknown'. Case and inner spacing are kept."""
-    candidates = [blank_to_null(json_string(_field(k))) for k in SOURCE_KEYS + ("dataset",)]
-    return F.coalesce(*candidates, F.lit(UNKNOWN))
+    """The publisher, else the dataset, else 'unknown'."""
+    return F.coalesce(publisher_name(SOURCE_KEYS + ("dataset",)), F.lit(UNKNOWN))
 
 
 def subset_name() -> Column:

@@ -18,13 +18,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.config import SUSPECT_LEAST_ROWS, SUSPECT_SHARE
 from closebell.operators.corrections import KEPT, merge_delivery
+from closebell.operators.delivery_check import delivery_report
 from closebell.operators.scoring import AnyClassifier
 from closebell.plans.refresh import prune_orphan_scores, run_full_refresh
 from closebell.plans.score import run_incremental_scoring
 from closebell.sources.feed import FEED_COLUMNS, read_feed
 from closebell.sources.stages import ARCHIVE_SCHEMA, StageLayout, StageMissingError, read_table, replace_table
 from closebell.sources.versions import current_version
+from closebell.sources.workspace import ensure_checkpoint_dir
 
 
 def start_archive(spark: SparkSession, feed: DataFrame, layout: StageLayout) -> None:
@@ -38,6 +41,43 @@ def read_archive(spark: SparkSession, layout: StageLayout) -> DataFrame:
     return read_table(spark, layout.archive, ARCHIVE_SCHEMA)
 
 
+def is_applied(spark: SparkSession, name: str, layout: StageLayout) -> bool:
+    """Whether the archive holds the delivery of this name."""
+    archive = current_version(spark, layout.archive)
+    if archive is None:
+        raise StageMissingError(f"{layout.archive} holds no rows; archive the feed first")
+    return name in archive.notes["deliveries"]
+
+
+def merge_into_archive(spark: SparkSession, delivery: DataFrame, name: str, layout: StageLayout) -> bool:
+    """Merge `delivery` into the archive unless one of this `name` is there already; returns whether it was new."""
+    if is_applied(spark, name, layout):
+        return False
+    applied = current_version(spark, layout.archive).notes["deliveries"]
+    merged = merge_delivery(read_archive(spark, layout), delivery)
+    replace_table(merged, layout.archive, [], {"deliveries": [*applied, name]})
+    return True
+
+
+def admit_delivery(
+    spark: SparkSession,
+    delivery: DataFrame,
+    name: str,
+    layout: StageLayout,
+    share: float = SUSPECT_SHARE,
+    least_rows: int = SUSPECT_LEAST_ROWS,
+) -> DataFrame:
+    """Compare `delivery` with the archive, and merge it only if nothing about it is suspect.
+
+    Returns the comparison, made before the merge.
+    """
+    ensure_checkpoint_dir(spark)
+    report = delivery_report(read_archive(spark, layout), delivery, share, least_rows).checkpoint()
+    if report.filter("suspect").isEmpty():
+        merge_into_archive(spark, delivery, name, layout)
+    return report
+
+
 def apply_delivery(
     spark: SparkSession, delivery: DataFrame, name: str, layout: StageLayout, classifier: AnyClassifier = None
 ) -> bool:
@@ -46,15 +86,8 @@ def apply_delivery(
     Then news_raw is rebuilt from the archive, scores of articles that are gone are dropped
     and missing ones are added. Returns whether the delivery was new.
     """
+    is_new = merge_into_archive(spark, delivery, name, layout)
     archive = current_version(spark, layout.archive)
-    if archive is None:
-        raise StageMissingError(f"{layout.archive} holds no rows; archive the feed first")
-    applied = archive.notes["deliveries"]
-    is_new = name not in applied
-    if is_new:
-        merged = merge_delivery(read_archive(spark, layout), delivery)
-        replace_table(merged, layout.archive, [], {"deliveries": [*applied, name]})
-        archive = current_version(spark, layout.archive)
     raw = current_version(spark, layout.news_raw)
     if raw is None or raw.notes.get("archive") != archive.number:
         run_full_refresh(spark, read_archive(spark, layout), layout, notes={"archive": archive.number})
@@ -72,13 +105,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--name", required=True, help="name of the delivery; each name is applied once")
     parser.add_argument("--stages", required=True, help="folder holding the stages")
     parser.add_argument("--feed", nargs="+", help="the feed so far, to start an archive that doesn't exist yet")
+    parser.add_argument("--unchecked", action="store_true", help="merge the delivery even if its format looks changed")
     args = parser.parse_args(argv)
     spark = get_spark("closebell-corrections")
     layout = StageLayout(args.stages)
     if args.feed and current_version(spark, layout.archive) is None:
         start_archive(spark, read_feed(spark, args.feed), layout)
-    if not apply_delivery(spark, read_feed(spark, args.delivery), args.name, layout):
+    delivery = read_feed(spark, args.delivery)
+    if is_applied(spark, args.name, layout):
         print(f"{args.name} had been applied before")
+    elif not args.unchecked:
+        suspects = admit_delivery(spark, delivery, args.name, layout).filter("suspect")
+        if not suspects.isEmpty():
+            suspects.show(truncate=False)
+            raise SystemExit(f"{args.name} was not merged: these faults are much more frequent than before, or the subset is new")
+    apply_delivery(spark, delivery, args.name, layout)
     read_archive(spark, layout).groupBy("status").count().show()
 
 

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.config import EXCHANGE, EXCHANGE_TZ, REGULAR_CLOSE, STUDY_END, STUDY_START
 from closebell.operators.features import point_in_time_zscore, session_features, source_zscore, trim_sessions
+from closebell.operators.outlets import with_outlets
 from closebell.operators.sessions import assign_sessions, assign_sessions_early_close
+from closebell.plans.outlets import read_outlets
 from closebell.sources.stages import SCORED_STORED_SCHEMA, StageLayout, export_daily_csv, read_stage
 
 ZSCORE_FULL = "full_history"
@@ -88,10 +90,15 @@ def run_daily(
     end: str = STUDY_END,
     zscore: str = ZSCORE_FULL,
     early_close: bool = False,
+    by_outlet: bool = False,
 ) -> DataFrame:
     """Build the daily table from the stored scores and write it as one CSV
-    file; returns the daily DataFrame."""
-    daily = daily_features(read_scored_stage(spark, layout), calendar, start, end, zscore, early_close)
+    file; returns the daily DataFrame. With `by_outlet`, spellings that the stored
+    register counts as one outlet share their z-score statistics."""
+    scored = read_scored_stage(spark, layout)
+    if by_outlet:
+        scored = with_outlets(scored, read_outlets(spark, layout))
+    daily = daily_features(scored, calendar, start, end, zscore, early_close)
     export_daily_csv(daily, layout.daily_csv)
     return daily
 
@@ -109,12 +116,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--end", default=STUDY_END)
     parser.add_argument("--point-in-time", action="store_true", help="z-score against history up to each session")
     parser.add_argument("--early-close", action="store_true", help="honour early closes in the cutoff")
+    parser.add_argument("--outlets", action="store_true", help="take the outlets of the stored register as sources")
     args = parser.parse_args(argv)
     spark = get_spark("closebell-daily")
     layout = StageLayout(args.stages)
     calendar = trading_calendar(spark, read_market_closures(spark, args.closures), args.exchange)
     mode = ZSCORE_POINT_IN_TIME if args.point_in_time else ZSCORE_FULL
-    run_daily(spark, layout, calendar, args.start, args.end, mode, args.early_close)
+    run_daily(spark, layout, calendar, args.start, args.end, mode, args.early_close, args.outlets)
     print(f"wrote {layout.daily_csv}")
 
 

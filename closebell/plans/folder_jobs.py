@@ -25,11 +25,14 @@ from closebell.operators import clean, features, relevance, reports, scoring, se
 from closebell.operators.fast_scorer import load_scorer, save_scorer, train_fast_scorer as fit_scorer
 from closebell.operators.restatement import restated_sessions
 from closebell.operators.tickers import mentioned_tickers, ticker_features
+from closebell.operators.topics import session_topics as topic_weights, text_terms
 from closebell.plans import coverage as coverage_plan
 from closebell.plans import daily as daily_plan
-from closebell.plans.corrections import apply_delivery, read_archive, start_archive
+from closebell.plans.agent_data import read_observations, write_agent_data
+from closebell.plans.corrections import admit_delivery, apply_delivery, read_archive, start_archive
 from closebell.plans.end_to_end import daily_result, run_end_to_end
 from closebell.plans.ingest import audit_frame, ingest_frame, run_ingest
+from closebell.plans.outlets import read_outlets, run_outlet_register
 from closebell.plans.quantiles import read_source_quantiles, update_source_sketches
 from closebell.plans.refresh import run_full_refresh
 from closebell.plans.rescore import run_rescore
@@ -461,9 +464,39 @@ def robust_source_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source_quantiles(spark, layout)
 
 
+def session_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms that set each session's news apart, and how they were received."""
+    ensure_checkpoint_dir(spark)
+    articles = relevant_raw(spark, data_dir).withColumn("terms", text_terms(F.col("text")))
+    scored = scoring.score_rows(articles, keep=["terms"]).checkpoint()
+    placed = sessions.assign_sessions(scored, load_calendar(spark, data_dir))
+    return topic_weights(features.source_zscore(placed))
+
+
+def outlet_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, then find the sources that are one outlet spelled differently."""
+    layout = _ingested(spark, data_dir, "outlets")
+    run_outlet_register(spark, layout)
+    return read_outlets(spark, layout)
+
+
+def agent_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading agent's training and test observations, from point-in-time features."""
+    layout = _fresh_layout(spark, "agent-data")
+    write_agent_data(spark, point_in_time_daily_features(spark, data_dir), load_calendar(spark, data_dir), layout)
+    return read_observations(spark, layout)
+
+
 # Corrections and new classifiers ------------------------------------------------
 
 
+def delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the feed, and merge the later delivery only if its format is that of the archive; returns the comparison."""
+    layout = _fresh_layout(spark, "delivery-check")
+    start_archive(spark, load_feed(spark, data_dir), layout)
+    return admit_delivery(spark, load_delivery(spark, data_dir), "feed_delivery", layout)
+
+
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive, ingest and score the feed, then apply the later delivery; returns the merged feed."""
     layout = _scored_stages(spark, data_dir, "corrections")

@@ -127,6 +127,14 @@ class StageLayout:
     def source_sketches(self) -> str:
         return f"{self.root}/source_sketches"
 
+    @property
+    def outlets(self) -> str:
+        return f"{self.root}/outlets"
+
+    @property
+    def agent_data(self) -> str:
+        return f"{self.root}/agent_data"
+
     @property
     def fast_scorer(self) -> str:
         return f"{self.root}/fast_scorer"
@@ -256,7 +264,7 @@ def overwrite_scores(df: DataFrame, path: str) -> None:
 def read_stage(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | str,
     columns: list[str],
     written_by: str,
     non_null: str | None = None,
