@@ -8,6 +8,8 @@ computed in double precision, so no link is lost and none is added.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +21,8 @@ from closebell.sources.workspace import ensure_checkpoint_dir
 
 STEP = 127.0
 BLOCK = 1024
+# Pairs whose cosines are computed at once.
+PAIRS = 1 << 18
 # Covers the rounding of the bounds themselves.
 SLACK = 1e-6
 
@@ -30,8 +34,8 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, np.linalg.norm(unit - rounded, axis=1), np.linalg.norm(rounded, axis=1)
 
 
-def near_rows(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes of all pairs of rows whose cosine is at least `threshold`.
+def near_rows(left: np.ndarray, right: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indexes of all pairs of rows whose cosine is at least `threshold`, up to `PAIRS` of them at a time.
 
     The codes are multiplied as 32-bit floats. Those hold the integer sums exactly,
     since for unit vectors they stay near 127 * 127 whatever the vectors' length.
@@ -44,19 +48,14 @@ def near_rows(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np
     # |x.y - x'.y'| <= |x - x'| |y| + |x'| |y - y'|, with |y| = 1
     least = ((threshold - a_error - a_norm * b_error.max() - SLACK) * STEP**2).astype(np.float32)
     b = b.astype(np.float32).T
-    found = []
     for at in range(0, len(left), BLOCK):
-        maybe = a[at : at + BLOCK].astype(np.float32) @ b >= least[at : at + BLOCK, None]
-        i, j = np.nonzero(maybe)
-        i += at
-        for part in range(0, len(i), 1 << 18):
-            x, y = i[part : part + (1 << 18)], j[part : part + (1 << 18)]
+        maybe = np.flatnonzero(a[at : at + BLOCK].astype(np.float32) @ b >= least[at : at + BLOCK, None])
+        for part in range(0, len(maybe), PAIRS):
+            x, y = np.divmod(maybe[part : part + PAIRS], len(right))
+            x += at
             cosine = np.einsum("ij,ij->i", left[x], right[y]) / (lengths[0][x] * lengths[1][y])
             near = cosine >= threshold
-            found.append((x[near], y[near]))
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+            yield x[near], y[near]
 
 
 def near_duplicate_vectors(
@@ -71,8 +70,9 @@ def near_duplicate_vectors(
     repeat a key and vector count once; a repeated key with several vectors is
     one node, with the links of all.
 
-    Every pair of tiles meets in one task. It returns a count and at most one
-    edge per row, so even a group that holds a third of all rows stays linear.
+    Every pair of tiles meets in one task. It counts near pairs and merges their groups as
+    it finds them, and returns a count and at most one edge per row. So even a group that
+    holds a third of all rows stays linear, in memory and in what is written.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<double>").alias("vector"))
@@ -99,14 +99,18 @@ def near_duplicate_vectors(
         left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
         if not len(left) or not len(right):
             return pa.table({"key": keys[:0], "links": keys[:0], "root": keys[:0]})
-        i, j = near_rows(matrix[left], matrix[right], threshold)
-        i, j = left[i], right[j]
-        apart = keys[i] != keys[j]
-        i, j = i[apart], j[apart]
-        links = np.bincount(i, minlength=len(keys))
-        if low != high:
-            links += np.bincount(j, minlength=len(keys))
-        roots = local_roots(len(keys), i, j)
+        links, roots = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        for i, j in near_rows(matrix[left], matrix[right], threshold):
+            i, j = left[i], right[j]
+            apart = keys[i] != keys[j]
+            i, j = i[apart], j[apart]
+            links += np.bincount(i, minlength=len(keys))
+            if low != high:
+                links += np.bincount(j, minlength=len(keys))
+            i, j = roots[i], roots[j]
+            apart = i != j
+            if apart.any():
+                roots = local_roots(len(keys), i[apart], j[apart])[roots]
         linked = np.flatnonzero(links)
         return pa.table({"key": keys[linked], "links": links[linked], "root": keys[roots[linked]]})
 

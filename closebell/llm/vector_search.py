@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -45,6 +47,12 @@ def best_columns(queries: np.ndarray, rows: np.ndarray, allowed: np.ndarray, k:
     return query, top, np.array([int(v) // n for v in order[query, top]], np.int64)
 
 
+def by_magnitude(rows: np.ndarray, matrix: np.ndarray, limit: float) -> list[np.ndarray]:
+    """Split row numbers into those with components up to `limit` and the others; no part is empty."""
+    large = np.abs(matrix[rows]).max(axis=1, initial=0) > limit
+    return [part for part in (rows[~large], rows[large]) if len(part)]
+
+
 def top_k(
     vectors: DataFrame, key: str, vector: Column, is_query: Column, k: int = 20, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -57,7 +65,8 @@ def top_k(
     meet, and rows that repeat a key and vector count once.
 
     Query tiles and row tiles meet in pairs, one per task, each of which returns k
-    rows per query. The lists are merged in steps of a few at a time.
+    rows per query. The lists are merged in steps of a few at a time. Vectors with huge components
+    are searched apart, since their products need longer integers; a task with some returns up to twice as many rows.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     valid = (
@@ -82,12 +91,14 @@ def top_k(
         table = table.sort_by("key")
         asks, keys = table["query"].to_numpy(), table["key"].to_numpy()
         tile, matrix = table["r"][0].as_py(), as_matrix(table["vector"], table["dims"][0].as_py())
-        wanted, found = np.flatnonzero(asks), np.flatnonzero(~asks)
+        limit = np.sqrt(2**51 / max(matrix.size, 1))
+        wanted, found = (by_magnitude(np.flatnonzero(x), matrix, limit) for x in (asks, ~asks))
         out = [np.empty((3, 0), np.int64)]
-        for at in range(0, len(wanted) if len(found) else 0, BLOCK):
-            block = wanted[at : at + BLOCK]
-            q, r, score = best_columns(matrix[block], matrix[found], keys[block][:, None] != keys[found], k)
-            out.append(np.stack([keys[block][q], keys[found][r], score]))
+        for queries, rows in itertools.product(wanted, found):
+            for at in range(0, len(queries), BLOCK):
+                block = queries[at : at + BLOCK]
+                q, r, score = best_columns(matrix[block], matrix[rows], keys[block][:, None] != keys[rows], k)
+                out.append(np.stack([keys[block][q], keys[rows][r], score]))
         query_id, row, score = np.concatenate(out, axis=1)
         return pa.table({"query_id": query_id, "node": np.full(len(row), tile, np.int32), "key": row, "score": score})
 
