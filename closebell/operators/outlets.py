@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.text import WHITESPACE_CLASS
-from closebell.operators.joins import stored_join
+from closebell.sources.workspace import ensure_checkpoint_dir
 
 
 def outlet_register(articles: DataFrame) -> DataFrame:
@@ -16,10 +16,12 @@ def outlet_register(articles: DataFrame) -> DataFrame:
     the most articles (among equals, the first by code points). Accents and punctuation tell outlets apart.
     """
     spelled_alike = F.regexp_replace(F.lower("source"), f"{WHITESPACE_CLASS}+", " ")
-    sources = articles.groupBy("source").agg(F.count(F.lit(1)).alias("news_count")).withColumn("_key", spelled_alike)
+    ensure_checkpoint_dir(articles.sparkSession)
+    # stored, since it is read twice and the articles should be read once
+    sources = articles.groupBy("source").agg(F.count(F.lit(1)).alias("news_count")).withColumn("_key", spelled_alike).checkpoint()
     most_used = F.min(F.struct((-F.col("news_count")).alias("_less"), F.col("source").alias("outlet")))
     outlets = sources.groupBy("_key").agg(most_used.getField("outlet").alias("outlet"))
-    return stored_join(sources, outlets, ["_key"]).select("source", "outlet", "news_count")
+    return sources.join(outlets, "_key").select("source", "outlet", "news_count")
 
 
 def with_outlets(scored: DataFrame, register: DataFrame) -> DataFrame:
