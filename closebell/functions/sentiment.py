@@ -13,7 +13,9 @@ _WORD_CHAR = r"[\p{L}\p{N}_]"
 
 
 def whole_word_pattern(words: tuple[str, ...]) -> str:
-    return f"(?<!{_WORD_CHAR})(?:" + "|".join(words) + f")(?!{_WORD_CHAR})"
+    # the words come first, as the engine is slow to look behind every character
+    listed = "(?:" + "|".join(words) + ")"
+    return f"(?={listed})(?<!{_WORD_CHAR}){listed}(?!{_WORD_CHAR})"
 
 
 def count_whole_words(text: Column, words: tuple[str, ...]) -> Column:

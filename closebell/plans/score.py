@@ -26,7 +26,7 @@ from closebell.config import FILTERED_SUBSETS, MARKET_KEYWORDS
 from closebell.operators.relevance import relevant_rows
 from closebell.operators.reports import relevance_report, scoring_backlog
 from closebell.operators.scoring import AnyClassifier, pending_rows, score_rows
-from closebell.sources.stages import SCORED_STORED_SCHEMA, StageLayout, append_scores, read_raw, read_scored, read_table
+from closebell.sources.stages import COMPRESSION, SCORED_STORED_SCHEMA, StageLayout, append_scores, read_raw, read_scored, read_table
 from closebell.sources.workspace import scratch_folder
 
 # More than the buckets of any one event year.
@@ -75,8 +75,10 @@ def store_pending(pending: DataFrame, path: str, year_rows: dict[int, int], slic
     rows = pending.select(
         "article_id", "event_time_utc", "source", "subset", "text", (F.col("event_year") * F.lit(YEAR_PARTS) + bucket).alias("part")
     )
-    # several tasks share a part, and each writes to few
-    rows.repartition("part", F.crc32("article_id") % 16).write.partitionBy("part").parquet(path)
+    if max(year_rows.values()) > slice_rows:
+        # several tasks share a part, and each writes to few; whole years lie together in news_raw already
+        rows = rows.repartition("part", F.crc32("article_id") % 16)
+    rows.write.partitionBy("part").parquet(path, compression=COMPRESSION)
     return pending.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -36,10 +36,11 @@ def score_micro_batch(
 ) -> int:
     """Score the relevant, not yet scored rows of one batch; returns rows added."""
     spark = batch.sparkSession
-    relevant = relevant_rows(batch, keywords, filtered_subsets)
-    years = [r["event_year"] for r in relevant.select("event_year").distinct().collect()]
+    # of all rows, since only the relevant ones' years would need their texts
+    years = [r["event_year"] for r in batch.select("event_year").distinct().collect()]
     if not years:
         return 0
+    relevant = relevant_rows(batch, keywords, filtered_subsets)
     stored = read_table(spark, scored_path, SCORED_STORED_SCHEMA).filter(F.col("event_year").isin(years))
     return append_scores(spark, score_rows(pending_rows(relevant, stored), classifier), scored_path, years=years)
 
