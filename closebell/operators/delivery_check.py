@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.config import SOURCE_KEYS, SUSPECT_LEAST_ROWS, SUSPECT_SHARE
-from closebell.functions.text import normalize_text
+from closebell.functions.text import is_blank
 from closebell.operators.clean import event_time_utc, publisher_name, subset_name, with_metadata
 
 
@@ -19,7 +19,7 @@ def fault_columns() -> dict[str, Column]:
     return {
         "bad_time": event_time_utc().isNull(),
         "no_publisher": publisher_name(SOURCE_KEYS).isNull(),
-        "no_text": normalize_text(F.col("text")) == "",
+        "no_text": is_blank(F.col("text")),
     }
 
 

@@ -53,3 +53,10 @@ def test_zscore_groups_by_source_without_a_window(spark):
         if "Window" in line and "partitionBy" not in line:
             continue
         assert not ("Window" in line and "[source" in line)
+
+
+def test_unkeyed_reports_clean_and_search_dealt_rows_once(spark):
+    hits = folder_jobs.relevance_keyword_hits(spark, data_dir("sf0.001"))
+    work, scan = _plan(hits).rsplit("hashpartitioning(_row#", 1)
+    assert "[normalize(" not in scan and "[list_found(" not in scan
+    assert work.count("[normalize(") == work.count("[list_found(") == 1
