@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from closebell.config import LEXICON_NEGATIVE, LEXICON_POSITIVE
+from closebell.functions.metadata import bind
 
 # A word boundary for the lexicon: no letter, digit or underscore (any script)
 # directly before or after the word.
@@ -13,15 +14,15 @@ _WORD_CHAR = r"[\p{L}\p{N}_]"
 
 
 def whole_word_pattern(words: tuple[str, ...]) -> str:
-    # the words come first, as the engine is slow to look behind every character
-    listed = "(?:" + "|".join(words) + ")"
-    return f"(?={listed})(?<!{_WORD_CHAR}){listed}(?!{_WORD_CHAR})"
+    # one set of first letters comes first, as the engine is slow to look around at every character
+    first = "[" + "".join(sorted({w[0] for w in words})) + "]"
+    rest = "|".join(f"(?<={w[0]}){w[1:]}" for w in words)
+    return f"{first}(?<!{_WORD_CHAR}{first})(?:{rest})(?!{_WORD_CHAR})"
 
 
-def count_whole_words(text: Column, words: tuple[str, ...]) -> Column:
-    """Occurrences of any of `words` as whole words in the lower-cased text."""
-    hits = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(whole_word_pattern(words)), F.lit(0))
-    return F.size(hits).cast("long")
+def count_whole_words(lowered: Column, words: tuple[str, ...]) -> Column:
+    """Occurrences of any of `words` as whole words in a lower-cased text."""
+    return F.size(F.regexp_extract_all(lowered, F.lit(whole_word_pattern(words)), F.lit(0))).cast("long")
 
 
 def lexicon_prediction(
@@ -31,12 +32,18 @@ def lexicon_prediction(
 ) -> Column:
     """``struct<label string, score double>`` from word counts p and n:
     positive if p > n, negative if n > p, else neutral; the confidence is
-    (max(p, n) + 1) / (p + n + 2)."""
-    p = count_whole_words(text, positive)
-    n = count_whole_words(text, negative)
-    label = F.when(p > n, F.lit("positive")).when(n > p, F.lit("negative")).otherwise(F.lit("neutral"))
-    confidence = (F.greatest(p, n) + F.lit(1)).cast("double") / (p + n + F.lit(2)).cast("double")
-    return F.struct(label.alias("label"), confidence.alias("score"))
+    (max(p, n) + 1) / (p + n + 2). The text is lower-cased and searched once."""
+
+    def count(lowered: Column) -> Column:
+        return F.struct(count_whole_words(lowered, positive).alias("p"), count_whole_words(lowered, negative).alias("n"))
+
+    def predict(counts: Column) -> Column:
+        p, n = counts.getField("p"), counts.getField("n")
+        label = F.when(p > n, F.lit("positive")).when(n > p, F.lit("negative")).otherwise(F.lit("neutral"))
+        confidence = (F.greatest(p, n) + F.lit(1)).cast("double") / (p + n + F.lit(2)).cast("double")
+        return F.struct(label.alias("label"), confidence.alias("score"))
+
+    return bind(bind(F.lower(F.coalesce(text, F.lit(""))), count), predict)
 
 
 def signed_score(label: Column, confidence: Column) -> Column:

@@ -3,7 +3,7 @@ outside the model path, and no window over a whole source."""
 
 from closebell.operators import sessions
 from closebell.operators.relevance import relevant_rows
-from closebell.operators.scoring import LexiconClassifier, model_predictions, pending_rows, score_rows
+from closebell.operators.scoring import LexiconClassifier, lexicon_predictions, model_predictions, pending_rows, score_rows
 from closebell.plans import folder_jobs
 from closebell.sources.stages import read_raw
 from tests.conftest import data_dir
@@ -60,3 +60,8 @@ def test_unkeyed_reports_clean_and_search_dealt_rows_once(spark):
     work, scan = _plan(hits).rsplit("hashpartitioning(_row#", 1)
     assert "[normalize(" not in scan and "[list_found(" not in scan
     assert work.count("[normalize(") == work.count("[list_found(") == 1
+
+
+def test_lexicon_lower_cases_a_text_once(spark):
+    texts = spark.createDataFrame([("Stock gains",)], "text string").repartition(1)
+    assert _plan(lexicon_predictions(texts)).count("lower(") == 1
