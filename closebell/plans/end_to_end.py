@@ -43,10 +43,12 @@ def run_end_to_end(
     start: str = STUDY_START,
     end: str = STUDY_END,
     zscore: str = ZSCORE_FULL,
+    spread: bool = True,
 ) -> EndToEndRun:
     """Ingest (replacing news_raw and pruning orphaned scores), score what is
-    missing, and write the daily CSV."""
-    audit = run_full_refresh(spark, feed, layout, start, end)
+    missing, and write the daily CSV. A feed that lies in many tasks already needs
+    no `spread` (see `with_article_key`)."""
+    audit = run_full_refresh(spark, feed, layout, start, end, spread=spread)
     scoring = run_incremental_scoring(spark, layout, classifier)
     run_daily(spark, layout, calendar, start, end, zscore)
     return EndToEndRun(audit, scoring)

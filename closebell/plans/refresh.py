@@ -37,8 +37,9 @@ def run_full_refresh(
     start: str = STUDY_START,
     end: str = STUDY_END,
     notes: dict[str, Any] | None = None,
+    spread: bool = True,
 ) -> IngestAudit:
     """Replace news_raw with the current feed, then prune orphaned scores."""
-    audit = run_ingest(spark, feed, layout, start, end, notes=notes)
+    audit = run_ingest(spark, feed, layout, start, end, notes=notes, spread=spread)
     prune_orphan_scores(spark, layout)
     return audit

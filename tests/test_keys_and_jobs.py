@@ -57,6 +57,18 @@ def test_keys_do_not_depend_on_copies_per_task(spark):
     assert a == b
 
 
+def test_keys_without_a_shuffle_of_the_texts(spark):
+    rows = [(f"2024-01-{n % 28 + 1:02}", f"text {n}", None) for n in range(300)]
+    rows += [("2024-01-02", "same text", "{}")] * 40 + [(None, None, None)] * 2 + [(None, "", None), ("", None, None)]
+    df = spark.createDataFrame(rows, "date string, text string, extra_fields string").repartition(3)
+    kept = clean.with_article_key(df, copies_per_task=7, spread=False)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, _keyed(df).collect()))
+    single, others = clean.split_repeats(df)
+    assert single.count() + others.count() == len(rows) and single.count() > 200
+    plan = single._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) <= {"_hash", "_slot"}
+
+
 def test_ingest_rerun_keeps_rows_and_keys(spark, workspace):
     feed = load_feed(spark, data_dir("odd"))
     audit = run_ingest(spark, feed, workspace)
